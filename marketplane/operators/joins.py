@@ -57,3 +57,18 @@ def exists_flag(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
 def typed_lookup_key(kind: Column, expected: str, key: Column) -> Column:
     """A join key that is set only for rows of the expected kind, so other rows match nothing."""
     return F.when(kind == F.lit(expected), key)
+
+
+def left_join_skipping_nulls(df: DataFrame, lookup: DataFrame, left_key: Column, right_key: str) -> DataFrame:
+    """Left join on ``left_key == lookup[right_key]`` where rows with a NULL key bypass the shuffle.
+
+    A NULL key can never match, yet a shuffle join would send every NULL-keyed row to the same task.  Those
+    rows are passed through with NULL lookup columns and only keyed rows are joined.
+    """
+    keyed = df.withColumn("__lk", left_key)
+    look_cols = [c for c in lookup.columns]
+    nulls = keyed.where(F.col("__lk").isNull())
+    for c in look_cols:
+        nulls = nulls.withColumn(c, F.lit(None).cast(lookup.schema[c].dataType))
+    joined = keyed.where(F.col("__lk").isNotNull()).join(lookup, F.col("__lk") == lookup[right_key], "left")
+    return joined.unionByName(nulls).drop("__lk")
