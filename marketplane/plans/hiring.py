@@ -236,9 +236,12 @@ def offer_amount_quantiles_approx(offers: DataFrame, accuracy: int = 10000) -> D
 def client_post_offer_funnel(openings: DataFrame, offers: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per client company: posts, offers on them, accepted offers and contracts.
 
-    Offers and contracts are counted per post first, so the join to posts moves one row per post.
+    Offers and contracts are counted per post first, so the join to posts moves one row per post, and each
+    post of a company is counted once however often it is listed.
     """
-    posts = openings.where(F.col("company_uid").isNotNull()).select("uid", "company_uid")
+    rows = openings.where(F.col("company_uid").isNotNull()).select("uid", "company_uid")
+    n_posts = rows.groupBy(F.col("company_uid").alias("__company")).agg(F.count(F.lit(1)).alias("n_posts"))
+    posts = rows.distinct()
     offer_counts = offers.groupBy(F.col("job_posting_uid").alias("__p")).agg(
         F.count(F.lit(1)).alias("__offers"),
         F.count_if(F.col("state") == ACCEPTED_STATE).alias("__accepted"),
@@ -247,12 +250,13 @@ def client_post_offer_funnel(openings: DataFrame, offers: DataFrame, contracts:
     joined = posts.join(offer_counts, posts["uid"] == offer_counts["__p"], "left").join(
         contract_counts, posts["uid"] == contract_counts["__q"], "left"
     )
-    return joined.groupBy("company_uid").agg(
-        F.count(F.lit(1)).alias("n_posts"),
+    sums = joined.groupBy("company_uid").agg(
         F.coalesce(F.sum("__offers"), F.lit(0)).cast("bigint").alias("n_offers"),
         F.coalesce(F.sum("__accepted"), F.lit(0)).cast("bigint").alias("n_accepted"),
         F.coalesce(F.sum("__contracts"), F.lit(0)).cast("bigint").alias("n_contracts"),
     )
+    out = n_posts.join(sums, n_posts["__company"] == sums["company_uid"], "inner")
+    return out.select("company_uid", "n_posts", "n_offers", "n_accepted", "n_contracts")
 
 
 def proposal_application_pairs(submitted: DataFrame) -> DataFrame:
