@@ -1,9 +1,12 @@
 """Resolving parent pointers (organisation trees, offer revision chains) to their roots.
 
 The walk uses pointer doubling: every round each unfinished node jumps to the pointer of the node it points
-at, so the distance covered doubles and a chain of length ``d`` resolves in ``ceil(log2 d) + 1`` rounds of
-one shuffle join each.  Only unfinished nodes take part in a round.  Nodes on a cycle, or leading into one,
-never reach a root; after the round bound they are reported with a NULL root and depth.
+at, so the distance covered doubles and a chain of length ``d`` resolves in about ``log2 d`` rounds of one
+join each.  Nodes on a cycle, or leading into one, never reach a root and are reported with NULLs.
+
+Each round's output is written to a table in the shared checkpoint folder, partitioned by round and by
+whether the node is finished.  That cuts the lineage (a lost executor costs one round, not the whole walk),
+writes every finished node exactly once, and lets each round read only the nodes still walking.
 """
 
 from __future__ import annotations
@@ -12,52 +15,92 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from marketplane.session import run_dir
 
-from marketplane.session import shared_dir
+# Unfinished nodes are broadcast to the lookup scan while there are at most this many (counted exactly each
+# round); beyond it both sides are shuffled on the node id.
+BROADCAST_PENDING_ROWS = 1_000_000
+
+
+def _rounds_needed(pending: int, rounds_done: int) -> int:
+    """Rounds after which every acyclic node is finished, given ``pending`` unfinished after ``rounds_done``.
+
+    After k rounds a node is finished exactly when its depth is below 2**k.  An unfinished node outside any
+    cycle has depth d >= 2**k, and the first d - 2**k + 1 nodes of its chain are unfinished too, so
+    d <= pending + 2**k - 1: once 2**rounds >= pending + 2**k, whatever is still pending loops.
+    """
+    if pending == 0:
+        return rounds_done
+    return max(rounds_done, math.ceil(math.log2(pending + 2**rounds_done)))
 
 
 def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """One row per node: ``node``, ``root`` and ``depth`` (steps to the root, 0 for a root).
 
     A node is a root when its parent is NULL or names no node.  ``nodes`` must hold each node once.
-    Each round's state is checkpointed to the shared checkpoint folder, which keeps the plan small and lets
-    a lost executor's work be re-read instead of recomputed from the first round.
     """
     spark = nodes.sparkSession
-    shared_dir(spark)
+    table = f"{run_dir(spark, 'chain-walk')}/rounds"
     edges = nodes.select(F.col(node).alias("node"), F.col(parent).alias("parent"))
     known = edges.select(F.col("node").alias("__known"))
-    start = edges.join(known, edges["parent"] == known["__known"], "left")
     is_root = F.col("__known").isNull()
-    state = start.select(
+    start = edges.join(known, edges["parent"] == known["__known"], "left").select(
         "node",
         F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("hop"),
         F.when(is_root, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
         is_root.alias("done"),
-    ).checkpoint()
+        F.lit(0).alias("round"),
+    )
+    start.write.mode("append").partitionBy("round", "done").parquet(table)
 
-    pending_count = state.filter(~F.col("done")).count()
-    rounds = math.ceil(math.log2(pending_count + 1)) + 1 if pending_count else 0
-    for _ in range(rounds):
-        pending = state.filter(~F.col("done"))
-        ahead = state.select(
+    node_type = edges.schema["node"].dataType
+    schema = T.StructType(
+        [
+            T.StructField("node", node_type),
+            T.StructField("hop", node_type),
+            T.StructField("dist", T.LongType()),
+            T.StructField("round", T.IntegerType()),
+            T.StructField("done", T.BooleanType()),
+        ]
+    )
+
+    def read_rounds() -> DataFrame:
+        return spark.read.schema(schema).parquet(table)
+
+    def pending_of(k: int) -> DataFrame:
+        return read_rounds().where((F.col("round") == k) & ~F.col("done")).select("node", "hop", "dist")
+
+    rounds = 0
+    pending = pending_of(0).count()
+    needed = _rounds_needed(pending, 0)
+    while pending and rounds < needed:
+        todo = pending_of(rounds)
+        lookup = read_rounds().where(F.col("done") | (F.col("round") == rounds)).select(
             F.col("node").alias("__node"),
             F.col("hop").alias("__hop"),
             F.col("dist").alias("__dist"),
             F.col("done").alias("__done"),
         )
-        advanced = pending.join(ahead, pending["hop"] == ahead["__node"], "inner").select(
+        if pending <= BROADCAST_PENDING_ROWS:
+            todo = F.broadcast(todo)
+        advanced = lookup.join(todo, todo["hop"] == lookup["__node"], "inner").select(
             "node",
             F.col("__hop").alias("hop"),
             (F.col("dist") + F.col("__dist")).alias("dist"),
             F.col("__done").alias("done"),
+            F.lit(rounds + 1).alias("round"),
         )
-        state = state.filter(F.col("done")).unionByName(advanced).checkpoint()
-        if state.filter(~F.col("done")).isEmpty():
-            break
-
-    return state.select(
-        F.col("node"),
-        F.when(F.col("done"), F.col("hop")).alias("root"),
-        F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"),
+        advanced.write.mode("append").partitionBy("round", "done").parquet(table)
+        rounds += 1
+        pending = pending_of(rounds).count()
+        needed = min(needed, _rounds_needed(pending, rounds))
+
+    finished = read_rounds().where(F.col("done")).select(
+        "node", F.col("hop").alias("root"), F.col("dist").cast("int").alias("depth")
+    )
+    looping = pending_of(rounds).select(
+        "node", F.lit(None).cast("long").alias("root"), F.lit(None).cast("int").alias("depth")
     )
+    return finished.unionByName(looping)
