@@ -1,0 +1,114 @@
+"""A keyed Parquet table that accepts merges (upserts) and records which batches it has taken in.
+
+Plain Parquet has no MERGE, so each merge writes a complete new version of the table into its own folder
+and then appends one row to a commit log.  Readers take the newest committed version; a merge that died
+before its commit row leaves an orphan folder that no reader sees, and rerunning the same batch id is a
+no-op.  Everything is written through Spark's job committer, so it works on any shared file system or
+object store.
+
+The merge rewrites the whole table, which suits dimension-sized tables keyed by user or offer; it reads
+the previous version once and the delta once per merge.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("batch_id", T.StringType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("committed_at", T.TimestampNTZType()),
+    ]
+)
+
+# combine(previous, delta) -> new full table; both inputs have the table's schema.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = list(key)
+
+    @property
+    def _log(self) -> str:
+        return f"{self.path}/_commits"
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return None
+            raise
+
+    def version(self) -> int:
+        commits = self._commits()
+        if commits is None:
+            return 0
+        row = commits.agg(F.max("version")).first()
+        return int(row[0] or 0)
+
+    def has_batch(self, batch_id: str) -> bool:
+        commits = self._commits()
+        return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
+
+    def batches(self) -> DataFrame:
+        commits = self._commits()
+        if commits is None:
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return commits
+
+    def read(self) -> DataFrame:
+        """The newest committed version (empty before the first merge)."""
+        v = self.version()
+        if v == 0:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
+
+    def merge(self, delta: DataFrame, combine: Combine, batch_id: str) -> bool:
+        """Merge ``delta`` under ``batch_id``; returns False when that batch was already committed."""
+        if self.has_batch(batch_id):
+            return False
+        v = self.version()
+        new = combine(self.read(), delta.select(*[f.name for f in self.schema]))
+        target = f"{self.path}/v={v + 1}"
+        new.write.mode("overwrite").parquet(target)
+        n = self.spark.read.parquet(target).count()
+        commit = self.spark.createDataFrame(
+            [(v + 1, batch_id, n, dt.datetime.now(dt.UTC).replace(tzinfo=None))], COMMIT_SCHEMA
+        )
+        commit.coalesce(1).write.mode("append").parquet(self._log)
+        return True
+
+
+def keep_extremes(key: list[str], earliest: list[str], latest: list[str]) -> Combine:
+    """Combine rule: per key, the earliest of ``earliest`` columns and the latest non-NULL of ``latest``."""
+
+    def combine(previous: DataFrame, delta: DataFrame) -> DataFrame:
+        both = previous.unionByName(delta)
+        aggs = [F.min(c).alias(c) for c in earliest] + [F.max(c).alias(c) for c in latest]
+        return both.groupBy(*key).agg(*aggs)
+
+    return combine
+
+
+def keep_latest_row(key: list[str], order: list[str]) -> Combine:
+    """Combine rule: per key, the row that is greatest under ``order`` (e.g. event time, then id)."""
+
+    def combine(previous: DataFrame, delta: DataFrame) -> DataFrame:
+        from marketplane.operators.ranking import best_per_key
+
+        both = previous.unionByName(delta)
+        return best_per_key(both, key, [F.col(c).desc_nulls_last() for c in order])
+
+    return combine
