@@ -278,3 +278,39 @@ def offer_fact(spark: SparkSession, root: str) -> DataFrame:
         t("contracts", "id", "terms_ids"),
         t("openings", "uid", "created_by_uid", "organization_uid", "company_uid", "direct_hire"),
     )
+
+
+# --- checks and builds ----------------------------------------------------------------------------------------------
+
+def table_checks(spark: SparkSession, root: str) -> DataFrame:
+    from marketplane.plans import checks
+
+    t = _tables(spark, root)
+    return checks.table_checks(
+        t("orgs", "uid"),
+        t("persons", "uid"),
+        t("openings", "uid", "status"),
+        t("contracts", "id", "opening_uid"),
+        t("offers", "instance_id", "job_posting_uid"),
+        t("ledger", "entry_id"),
+        t("device_events", "id"),
+        t("memberships", "org_uid"),
+        t("quality_scores", "pred_label"),
+    )
+
+
+def legacy_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Which legacy job posts the rebuilt enriched openings dropped or changed, per post."""
+    from marketplane.plans import checks
+
+    t = _tables(spark, root)
+    rebuilt = hire.job_openings(t("openings"), t("contracts", "opening_uid", "status", "delivery_model"), t("places"))
+    return checks.openings_reconcile(t("openings"), rebuilt)
+
+
+def full_staging_build(spark: SparkSession, root: str) -> DataFrame:
+    """Build every staging table into a fresh folder under the shared checkpoint folder."""
+    from marketplane.build import build_staging
+    from marketplane.session import run_dir
+
+    return build_staging(spark, root, run_dir(spark, "staging"))
