@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketplane.functions.columns import is_integer_text, parse_id, ts_to_second
 from marketplane.operators.ranking import top_n
 from marketplane.operators.reshape import latest_per_category
+from marketplane.operators.sketches import approx_distinct_by
 from marketplane.operators.sessions import sessionize
 
 LOGIN_TEMPLATE = 2
@@ -93,16 +94,15 @@ def login_sessions(stories: DataFrame) -> DataFrame:
 
 
 def daily_active_users_approx(stories: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct users with a successful login per day (HyperLogLog++, one partial pass)."""
+    """Distinct users with a successful login per day: a sketch estimate, recounted exactly for small days."""
     rows = stories.where(
         (F.col("success") == F.lit(True))
         & (F.col("template_id") == F.lit(str(LOGIN_TEMPLATE)))
         & F.col("created_ts").isNotNull()
         & F.col("user_id").isNotNull()
     )
-    return rows.groupBy(F.to_date("created_ts").alias("day")).agg(
-        F.approx_count_distinct("user_id", relative_error).cast("bigint").alias("active_users")
-    )
+    days = rows.select(F.to_date("created_ts").alias("day"), "user_id")
+    return approx_distinct_by(days, ["day"], F.col("user_id"), "active_users", relative_error)
 
 
 def top_login_users(stories: DataFrame, n: int = 100) -> DataFrame:

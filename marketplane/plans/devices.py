@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketplane.operators.sketches import approx_distinct_by
+
 DEVICE_ID_EVENT = 2
 
 IP_LOCATION_COLUMNS = [
@@ -27,8 +29,6 @@ DEVICE_EVENT_COLUMNS = [
     "event_id",
 ]
 
-# Below this many distinct users a country's approximate count is replaced by an exact one.
-EXACT_BELOW = 200
 
 
 def load_ts_column(load_ts: dt.datetime | str | None) -> Column:
@@ -68,35 +68,9 @@ def new_device_sightings(devices: DataFrame) -> DataFrame:
 
 
 def distinct_device_users_per_country_approx(devices: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Distinct lower-cased usernames per IP country code.
-
-    Large countries get a HyperLogLog++ estimate from one pass with map-side sketches.  Countries whose
-    estimate is small are recounted exactly, so small counts carry no sketch error; those countries are small
-    by definition, so the exact pass moves little data.
-    """
-    rows = devices.select(
-        F.col("realipaddress_loc_countrycode").alias("countrycode"), F.lower("username").alias("__user")
-    )
-    approx = rows.groupBy("countrycode").agg(
-        F.approx_count_distinct("__user", relative_error).cast("bigint").alias("__approx")
-    )
-    small = approx.where(F.col("__approx") < EXACT_BELOW).select(F.col("countrycode").alias("__cc"))
-    exact = (
-        rows.where(F.col("__user").isNotNull())
-        .join(small, rows["countrycode"].eqNullSafe(small["__cc"]), "left_semi")
-        .select("countrycode", "__user")
-        .distinct()
-        .groupBy(F.col("countrycode").alias("__cc"))
-        .agg(F.count(F.lit(1)).alias("__exact"))
-    )
-    out = approx.join(exact, approx["countrycode"].eqNullSafe(exact["__cc"]), "left")
-    return out.select(
-        "countrycode",
-        F.when(F.col("__approx") < EXACT_BELOW, F.coalesce(F.col("__exact"), F.lit(0)))
-        .otherwise(F.col("__approx"))
-        .cast("bigint")
-        .alias("approx_users"),
-    )
+    """Distinct lower-cased usernames per IP country code: a sketch estimate, exact for small countries."""
+    rows = devices.select(F.col("realipaddress_loc_countrycode").alias("countrycode"), "username")
+    return approx_distinct_by(rows, ["countrycode"], F.lower("username"), "approx_users", relative_error)
 
 
 def device_late_arrivals(devices: DataFrame, max_delay_hours: int = 24) -> DataFrame:
