@@ -8,14 +8,12 @@ batch id, which the table records, so a micro-batch replayed after a failure is
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from marketplane.operators.ranking import best_per_key
 from marketplane.plans.activity import login_dates_delta
 from marketplane.plans.hiring import offer_response_summary
 from marketplane.sources.keyed import KeyedTable, keep_extremes
@@ -115,27 +113,30 @@ DEVICE_STREAM_COLUMNS = [
 ]
 
 
-def _first_arrival(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an id's earliest copy in the micro-batch the id is first seen; afterwards emit nothing for it."""
-    if state.exists:
-        return
-    rows = pd.concat(list(frames), ignore_index=True)
-    yield rows.sort_values("ingest_ts", kind="stable").head(1)
-    state.update((True,))
+def _first_copy_order():
+    """Earliest ingest first; event time and username only break ties between differing copies."""
+    return [F.col("ingest_ts").asc_nulls_last(), F.col("ts").asc_nulls_last(), F.col("username").asc_nulls_last()]
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Drop redelivered device events: each id once, as its earliest-ingested copy, across restarts.
+def _read_ids(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path).select("id")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
 
-    Redelivery delays are not bounded by anything the feed promises, so every id seen is remembered in the
-    checkpointed state store (one flag per id).  For large feeds run the session with the RocksDB state
-    store provider, which keeps that state on local disk with incremental checkpoints.
+
+def new_first_arrivals(batch: DataFrame, emitted_dir: str) -> DataFrame:
+    """The micro-batch's ids not emitted before, each as its earliest-ingested copy.
+
+    Copies within the batch are reduced with a grouped top-1; ids already in the emitted table are removed
+    with an anti join on its id column (Parquet reads only that column, and the runtime Bloom filter built
+    from the batch's ids prunes the scan before the shuffle).  Redelivery delay needs no bound.
     """
-    rows = stream.select(*DEVICE_STREAM_COLUMNS)
-    state_schema = T.StructType([T.StructField("seen", T.BooleanType())])
-    return rows.groupBy("id").applyInPandasWithState(
-        _first_arrival, rows.schema, state_schema, "append", GroupStateTimeout.NoTimeout
-    )
+    firsts = best_per_key(batch.select(*DEVICE_STREAM_COLUMNS), ["id"], _first_copy_order())
+    emitted = _read_ids(batch.sparkSession, emitted_dir)
+    return firsts if emitted is None else firsts.join(emitted, "id", "left_anti")
 
 
 def device_dedup_stream(
@@ -143,10 +144,14 @@ def device_dedup_stream(
 ) -> None:
     """Append each device event id once, at its first arrival, to the Parquet table at ``sink_dir``.
 
-    The file sink commits each micro-batch in its own log, so output is exactly-once across restarts.
+    The sink itself is the memory of emitted ids: a micro-batch replayed after a failure finds its ids
+    already there and appends nothing, so output is exactly-once across restarts with no state store.
     """
-    out = first_arrivals(_file_stream(spark, source_dir, files_per_batch))
-    _run(out.writeStream.format("parquet").option("path", sink_dir).outputMode("append"), checkpoint_dir)
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        new_first_arrivals(batch, sink_dir).write.mode("append").parquet(sink_dir)
+
+    _run(_file_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(each), checkpoint_dir)
 
 
 HOURLY_COUNTS_SCHEMA = T.StructType(
@@ -186,10 +191,19 @@ def device_hourly_country_stream(
 
     An event counts only if it reached the feed at most 24 hours after its hour ended, so a window's count
     is final once the feed has passed that point; the rule depends on the event alone, not on batch timing.
+    Per micro-batch: find the ids not seen before, merge their counts under the batch id, then record the
+    ids.  A replay after a failure between the two writes skips the merge (its batch id is recorded) and
+    records the same ids, so counts are exactly-once.
     """
-    firsts = first_arrivals(_file_stream(spark, source_dir, files_per_batch))
-    each = _merge_each_batch(target, hourly_country_counts, _add_counts, "hourly-country")
-    _run(firsts.writeStream.foreachBatch(each).outputMode("append"), checkpoint_dir)
+    seen_dir = f"{target.path}/_first_arrivals"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        new = new_first_arrivals(batch, seen_dir).persist()
+        target.merge(hourly_country_counts(new), _add_counts, f"hourly-country-{batch_id}")
+        new.write.mode("append").parquet(seen_dir)
+        new.unpersist()
+
+    _run(_file_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(each), checkpoint_dir)
 
 
 def final_windows(counts: DataFrame, feed_time: dt.datetime) -> DataFrame:
