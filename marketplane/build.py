@@ -1,9 +1,11 @@
 """Build every staging table and the client-quality mart from one entry point.
 
-Tables are built in dependency order and each is written as its own Parquet table (replacing earlier
-output).  Downstream tables read their upstream table back from storage, so a table is computed once and
-lineage stays short.  After each write a row (build id, table, row count) is appended to a manifest beside
-the tables; a build resumed with the same build id skips the tables its manifest already lists.
+Tables are built in dependency order and each is written as its own Parquet table in the build's folder
+``<out_root>/<build id>/<table>``.  Downstream tables read their upstream table back from storage, so a table
+is computed once and lineage stays short.  After each write a row (build id, table, row count, location) is
+appended to a manifest in ``<out_root>/_manifest``; a build resumed with the same build id skips the tables
+its manifest already lists.  The current version of a table is the one the newest manifest row names
+(``read_staging``), so a new build replaces every table for readers without deleting earlier builds.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType()),
         T.StructField("n_rows", T.LongType()),
         T.StructField("written_at", T.TimestampNTZType()),
+        T.StructField("location", T.StringType()),
     ]
 )
 
@@ -131,24 +134,32 @@ def build_staging(
     t = Tables(spark, root)
     build_id = build_id or uuid.uuid4().hex
     out_root = out_root.rstrip("/")
-    done = {
-        r["table_name"]
-        for r in _manifest(spark, out_root).where(F.col("build_id") == build_id).select("table_name").collect()
-    }
+    manifest = _manifest(spark, out_root).where(F.col("build_id") == build_id)
+    locations = {r["table_name"]: r["location"] for r in manifest.select("table_name", "location").collect()}
 
     def built(name: str) -> DataFrame:
-        return spark.read.parquet(f"{out_root}/{name}")
+        return spark.read.parquet(locations[name])
 
     options = {"load_ts": load_ts}
     for name, builder in _staging_builders():
-        if name in done:
+        if name in locations:
             continue
-        path = f"{out_root}/{name}"
-        builder(t, built, options).write.mode("overwrite").parquet(path)
+        path = f"{out_root}/{build_id}/{name}-{uuid.uuid4().hex[:12]}"
+        builder(t, built, options).write.parquet(path)
+        locations[name] = path
         n = built(name).count()
-        row = (build_id, name, n, dt.datetime.now(dt.UTC).replace(tzinfo=None))
+        row = (build_id, name, n, dt.datetime.now(dt.UTC).replace(tzinfo=None), path)
         spark.createDataFrame([row], MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out_root}/_manifest")
 
     order = F.array_position(F.array(*[F.lit(n) for n in STAGING_TABLES]), F.col("table_name"))
     m = _manifest(spark, out_root).where(F.col("build_id") == build_id)
     return m.orderBy(order).select("table_name", "n_rows")
+
+
+def read_staging(spark: SparkSession, out_root: str, table_name: str) -> DataFrame:
+    """The current version of a staging table: the one named by the newest manifest row for it."""
+    m = _manifest(spark, out_root.rstrip("/")).where(F.col("table_name") == table_name)
+    newest = m.orderBy(F.col("written_at").desc()).select("location").first()
+    if newest is None:
+        raise ValueError(f"{table_name} has not been built under {out_root}")
+    return spark.read.parquet(newest["location"])

@@ -1,6 +1,6 @@
 """Reading raw tables and publishing results."""
 
 from marketplane.sources.catalog import Tables, read_table, require_columns
-from marketplane.sources.sinks import publish_table, append_table
+from marketplane.sources.sinks import append_table
 
-__all__ = ["Tables", "read_table", "require_columns", "publish_table", "append_table"]
+__all__ = ["Tables", "read_table", "require_columns", "append_table"]

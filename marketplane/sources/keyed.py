@@ -1,9 +1,9 @@
 """A keyed Parquet table that accepts merges (upserts) and records which batches it has taken in.
 
-Plain Parquet has no MERGE, so each merge writes a complete new version of the table into its own folder
-and then appends one row to a commit log.  Readers take the newest committed version; a merge that died
-before its commit row leaves an orphan folder that no reader sees, and rerunning the same batch id is a
-no-op.  Everything is written through Spark's job committer, so it works on any shared file system or
+Plain Parquet has no MERGE, so each merge writes a complete new version of the table into a folder of its
+own (never reused) and then appends one row naming that folder to a commit log.  Readers take the newest
+committed version; a merge that died before its commit row leaves a folder that no reader sees, and
+rerunning the same batch id is a no-op.  Nothing is ever deleted or overwritten.  Everything is written through Spark's job committer, so it works on any shared file system or
 object store.
 
 The merge rewrites the whole table, which suits dimension-sized tables keyed by user or offer; it reads
@@ -13,6 +13,7 @@ the previous version once and the delta once per merge.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("batch_id", T.StringType()),
         T.StructField("n_rows", T.LongType()),
         T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("location", T.StringType()),
     ]
 )
 
@@ -70,10 +72,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The newest committed version (empty before the first merge)."""
-        v = self.version()
-        if v == 0:
+        commits = self._commits()
+        if commits is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={v}")
+        newest = commits.orderBy(F.col("version").desc()).select("location").first()
+        return self.spark.read.schema(self.schema).parquet(newest["location"])
 
     def merge(self, delta: DataFrame, combine: Combine, batch_id: str) -> bool:
         """Merge ``delta`` under ``batch_id``; returns False when that batch was already committed."""
@@ -81,11 +84,11 @@ class KeyedTable:
             return False
         v = self.version()
         new = combine(self.read(), delta.select(*[f.name for f in self.schema]))
-        target = f"{self.path}/v={v + 1}"
-        new.write.mode("overwrite").parquet(target)
+        target = f"{self.path}/v{v + 1}-{uuid.uuid4().hex[:12]}"
+        new.write.parquet(target)
         n = self.spark.read.parquet(target).count()
         commit = self.spark.createDataFrame(
-            [(v + 1, batch_id, n, dt.datetime.now(dt.UTC).replace(tzinfo=None))], COMMIT_SCHEMA
+            [(v + 1, batch_id, n, dt.datetime.now(dt.UTC).replace(tzinfo=None), target)], COMMIT_SCHEMA
         )
         commit.coalesce(1).write.mode("append").parquet(self._log)
         return True

@@ -1,25 +1,16 @@
-"""Publishing results: full replacement and append-only tables."""
+"""Publishing results to append-only tables.
+
+Replacing a table is done by writing a new folder and recording it (see ``KeyedTable`` and
+``marketplane.build``), so no job deletes data it did not create in the same run.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the published table read back.
-
-    The write goes through Spark's job committer, so readers see either the old or the new files of a
-    committed job; a failed attempt leaves no partial output behind the commit.
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Add ``df``'s rows to the table at ``path``."""
+    """Add ``df``'s rows to the table at ``path``; each append is one committed Spark job."""
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -7,6 +7,7 @@ order-independent (earliest/latest, or greatest event), so runs may arrive in an
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,9 @@ def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
-MERGED_STORIES_SCHEMA = T.StructType([T.StructField("story_id", T.LongType()), T.StructField("run", T.StringType())])
+MERGED_STORIES_SCHEMA = T.StructType(
+    [T.StructField("story_id", T.LongType()), T.StructField("run", T.StringType()), T.StructField("attempt", T.StringType())]
+)
 
 
 def merge_login_stories(stories: DataFrame, persons: DataFrame, target: KeyedTable, run_id: str) -> bool:
@@ -73,7 +76,8 @@ def merge_login_stories(stories: DataFrame, persons: DataFrame, target: KeyedTab
         committed = target.batches().select(F.col("batch_id").alias("run"))
         done_ids = merged.join(committed, "run", "left_semi").select("story_id")
         new = stories.join(done_ids, "story_id", "left_anti")
-    new.select("story_id").write.mode("overwrite").parquet(f"{log_path}/run={run_id}")
+    attempt = uuid.uuid4().hex[:12]
+    new.select("story_id").write.parquet(f"{log_path}/run={run_id}/attempt={attempt}")
     delta = login_dates_delta(new, persons)
     return target.merge(delta, MERGE_LOGIN_DATES, run_id)
 
