@@ -1,0 +1,18 @@
+"""Tables that one job writes for its own later steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from marketplane.session import run_dir
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder of the shared checkpoint area and read it back.
+
+    Several later steps can use the result without repeating the work before it, ids drawn while writing stay as
+    they are, and a lost executor costs only tasks that read files.
+    """
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
