@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketplane.llm import contamination, mixing, near_duplicates, topk, urls
+from marketplane.llm import contamination, labelled_pages, main_text, mixing, near_duplicates, personal_data, quality, repeats, topk, urls
 from marketplane.session import prepare
 from marketplane.sources.catalog import read_table
 
@@ -41,3 +41,43 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     found = contamination.find_contamination(docs, read_table(spark, root, "benchmark", ["item_id", "text"]))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of strict matches per kind, a digest of their places, and all spans found, per document."""
+    docs = read_table(prepare(spark), root, "documents", ["doc_id", "text"])
+    found = personal_data.find_personal_data(docs, personal_data.train_span_model(spark))
+    names = F.array(*[F.lit(k) for k in personal_data.KINDS])
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
+    number = lambda i: F.size(F.filter("strict", lambda s: s["kind"] == i)).cast("long")
+    return found.select("doc_id", *[number(i).alias(f"n_{k}") for i, k in enumerate(personal_data.KINDS)],
+                        F.sha2(listed("strict"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; a third of the ids, by checksum, is held out from training."""
+    docs = read_table(prepare(spark), root, "documents", ["doc_id", "text"])
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    return quality.score_quality(docs, quality_rules(spark, root)).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def quality_rules(spark: SparkSession, root: str) -> quality.RuleModel:
+    """Rules learned from the labelled documents that aren't held out."""
+    docs = read_table(spark, root, "documents", ["doc_id", "text"])
+    labels = read_table(spark, root, "labels", ["doc_id", "quality"])
+    training = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) != 1
+    return quality.train_rules(docs.join(labels.withColumnRenamed("quality", "label").where(training), "doc_id"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every page."""
+    pages = read_table(prepare(spark), root, "pages", ["page_id", "url", "html"])
+    return main_text.extract_main_text(pages, main_text.train_page_model(labelled_pages.labelled_pages()))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of every document without passages of 400 bytes or more that occur elsewhere, as a digest."""
+    kept = repeats.remove_repeats(read_table(prepare(spark), root, "documents", ["doc_id", "text"]), length=400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
