@@ -240,7 +240,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, group_limit: int = 5000)
 
     # All members meet their cluster's hub.  A member at distance d from the hub can link only to members at a distance
     # of at least d - (1 - threshold), so most of a large group of copies is settled here.
-    hubs = members.where("node = cluster").select("cluster", F.col("shingles").alias("hub_shingles")).dropDuplicates(["cluster"])
+    # Written first, so that the join can split a cluster that holds a large share of all documents.
+    hubs = staged(members.where("node = cluster").select("cluster", F.col("shingles").alias("hub_shingles")).dropDuplicates(["cluster"]), "hubs")
     judged = staged(members.join(hubs, "cluster").select("cluster", "node", "shingles", "hub_shingles").mapInArrow(
         _against_hub(percent), "cluster long, node long, shingles binary, linked boolean, distance double"), "hub-links")
     open_from = judged.where("not linked").groupBy("cluster").agg((F.min("distance") - (1 - threshold) - 1e-9).alias("near"))
@@ -251,8 +252,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, group_limit: int = 5000)
     labels = judged.where("linked").select("node", F.col("cluster").alias("label")).union(rest).distinct()
     labelled = sets.select("node", "first_id").join(labels, "node")
     smallest = labelled.groupBy("label").agg(F.min("first_id").alias("smallest"))
-    component = labelled.join(smallest, "label").select("node", "smallest").union(
-        sets.join(labels, "node", "left_anti").select("node", "first_id"))
+    component = staged(labelled.join(smallest, "label").select("node", "smallest").union(
+        sets.join(labels, "node", "left_anti").select("node", "first_id")), "components")
     return signed.select("doc_id", "n_shingles", "node").join(component, "node", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id")).alias("component_id"),

@@ -163,8 +163,10 @@ def find_repeats(docs: DataFrame, length: int, gram: int, group_limit: int) -> D
     """``row`` and ``windows`` (array of ``first`` and ``last``): where windows start that also start elsewhere."""
     cut = staged(docs.where(F.octet_length("text") >= length).mapInArrow(
         _stretches(length, gram), "row long, anchor long, whole long, first int, last int"), "stretches")
-    anchors = cut.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high")).where("n > 1")
-    met = staged(cut.join(anchors.select("anchor", (F.col("low") != F.col("high")).alias("open")), "anchor"), "shared-stretches")
+    # Written first: a join of two plain tables can split a gram that a large share of all documents has.
+    anchors = staged(
+        cut.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("open")).where("n > 1").select("anchor", "open"), "shared-grams")
+    met = staged(cut.join(anchors, "anchor"), "shared-stretches")
     kinds = staged(
         met.where("open").groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("one")), "stretch-kinds")
     wanted = kinds.select("one.row", "one.first", "one.last", "anchor", "whole")
