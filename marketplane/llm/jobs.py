@@ -68,7 +68,7 @@ def quality_rules(spark: SparkSession, root: str) -> quality.RuleModel:
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
     labels = read_table(spark, root, "labels", ["doc_id", "quality"])
     training = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) != 1
-    return quality.train_rules(docs.join(labels.withColumnRenamed("quality", "label").where(training), "doc_id"))
+    return quality.train_rules(docs, labels.withColumnRenamed("quality", "label").where(training))
 
 
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:

@@ -67,16 +67,19 @@ def holds(statistics: Column, bounds: Sequence[Bound]) -> Column:
     return out
 
 
-def train_rules(labelled: DataFrame, max_rows: int = 20_000, trees: int = 20, depth: int = 3, penalty: float = 0.003,
+def train_rules(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, trees: int = 20, depth: int = 3, penalty: float = 0.003,
                 seed: int = 11) -> RuleModel:
-    """Learn from ``doc_id``, ``text`` and ``label`` (1 good, 0 poor).
+    """Learn from the texts of ``docs`` and ``labels`` (``doc_id`` and ``label``: 1 good, 0 poor).
 
-    At most ``max_rows`` labelled rows are used, chosen by a hash of their id.  Rows with a null label are ignored.  With
-    rows of only one label, or none, every text gets the share of label 1 (smoothed) as its score.
+    At most ``max_rows`` labels are used, chosen by a hash of their id; so few go to every task, and no text is
+    shuffled.  Null labels are ignored.  With texts of only one label, or none, every text gets the share of label 1
+    (smoothed) as its score.
     """
+    chosen = (
+        labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("double").alias("label"))
+        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "label").limit(max_rows))
     rows = staged(
-        labelled.where(F.col("label").isin(0, 1)).select(F.xxhash64("doc_id", F.lit(seed)).alias("draw"), "text", F.col("label").cast("double").alias("label"))
-        .orderBy("draw", "text").limit(max_rows).select("label", text_statistics(F.col("text")).alias("statistics")), "training-rows")
+        docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", text_statistics(F.col("text")).alias("statistics")), "training-rows")
     count, good = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if good in (0, count):
         return RuleModel(math.log((good + 1) / (count - good + 1)), ())

@@ -147,8 +147,8 @@ def test_quality_rules_on_held_out_rows(spark):
     poor = [" ".join(w + "###" for w in words(draw, 30).split()) if i % 2 else "BUY NOW!! " * 20 for i in range(150)]
     rows = [(i, t, label) for i, (t, label) in enumerate([*((t, 1) for t in good), *((t, 0) for t in poor), ("x", None), (None, 0)])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
-    model = quality.train_rules(docs.where("doc_id % 3 != 1"))
+    model = quality.train_rules(docs, docs.where("doc_id % 3 != 1"))
     scored = quality.score_quality(docs, model).join(docs, "doc_id").where("doc_id % 3 = 1 and label is not null").collect()
     assert sum(r.predicted == r.label for r in scored) >= 0.97 * len(scored)
     assert all(0 <= r.score <= 1 for r in quality.score_quality(docs, model).collect())
-    assert quality.train_rules(docs.limit(0)).rules == ()
+    assert quality.train_rules(docs, docs.limit(0)).rules == ()
