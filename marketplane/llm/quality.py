@@ -104,3 +104,8 @@ def score_quality(docs: DataFrame, model: RuleModel, text_column: str = "text")
     """``doc_id``, ``score`` (0 to 1, higher is better) and ``predicted`` (1 from 0.5 on) for every row; null texts count as empty."""
     return docs.select("doc_id", text_statistics(F.col(text_column)).alias("_s")).select("doc_id", model.score(F.col("_s")).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def accepted(text: Column, model: RuleModel, least: float = 0.5) -> Column:
+    """Whether a text scores at least ``least``; for filters, where the statistics are worked out once per text."""
+    return F.exists(F.array(text_statistics(text)), lambda statistics: model.score(statistics) >= least)
