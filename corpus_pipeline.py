@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketplane.llm import jobs, mixing, personal_data
 from marketplane.llm.contamination import find_contamination
 from marketplane.llm.near_duplicates import near_duplicates
-from marketplane.llm.quality import text_statistics
+from marketplane.llm.quality import accepted
 from marketplane.llm.staging import staged
 from marketplane.session import prepare
 from marketplane.sources.catalog import read_table
@@ -23,7 +23,7 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the quality rules score 0.5 or more."""
     model = jobs.quality_rules(spark, sf_dir)
-    return docs.select(*COLUMNS, text_statistics(F.col("text")).alias("_s")).where(model.score(F.col("_s")) >= 0.5).select(*COLUMNS)
+    return docs.select(*COLUMNS).where(accepted(F.col("text"), model))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
