@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer written as text: optional sign, then digits, nothing else (no spaces, no fraction).
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 # Separator between the country, state and city parts of an address hash.
 GEO_HASH_SEPARATOR = "~!~"

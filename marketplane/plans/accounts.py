@@ -138,7 +138,7 @@ def invited_relationships(invitations: DataFrame, orgs: DataFrame) -> DataFrame:
         F.coalesce(F.col("top_level_org_uid"), F.col("__org")).alias("client_agora_company_id"),
         F.when(kind.ilike("agency"), F.col("agency_uid")).alias("agency_agora_company_id"),
         F.when(kind.ilike("freelancer"), F.col("person_uid")).alias("freelancer_person_id"),
-        rel.ilike("%byo%").alias("__byo"),
+        rel.ilike("legacy_byo").alias("__byo"),
         rel.ilike("manage_and_pay").alias("__map"),
         F.when(rel.ilike("legacy_byo"), F.timestamp_millis(F.col("offer_created_ms")).cast("timestamp_ntz")).alias("__byo_ts"),
     )

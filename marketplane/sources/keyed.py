@@ -78,13 +78,21 @@ class KeyedTable:
         newest = commits.orderBy(F.col("version").desc()).select("location").first()
         return self.spark.read.schema(self.schema).parquet(newest["location"])
 
-    def merge(self, delta: DataFrame, combine: Combine, batch_id: str) -> bool:
-        """Merge ``delta`` under ``batch_id``; returns False when that batch was already committed."""
+    def committed_attempts(self) -> DataFrame:
+        """``run`` and ``attempt`` of every committed merge."""
+        return self.batches().select(F.col("batch_id").alias("run"), F.regexp_extract("location", "-([^-/]+)$", 1).alias("attempt"))
+
+    def merge(self, delta: DataFrame, combine: Combine, batch_id: str, attempt: str | None = None) -> bool:
+        """Merge ``delta`` under ``batch_id``; returns False when that batch was already committed.
+
+        ``attempt`` (letters and digits) tells this try from earlier ones of the same batch.  One writer at a time may
+        merge into a table.
+        """
         if self.has_batch(batch_id):
             return False
         v = self.version()
         new = combine(self.read(), delta.select(*[f.name for f in self.schema]))
-        target = f"{self.path}/v{v + 1}-{uuid.uuid4().hex[:12]}"
+        target = f"{self.path}/v{v + 1}-{attempt or uuid.uuid4().hex[:12]}"
         new.write.parquet(target)
         n = self.spark.read.parquet(target).count()
         commit = self.spark.createDataFrame(

@@ -62,8 +62,8 @@ MERGED_STORIES_SCHEMA = T.StructType(
 def merge_login_stories(stories: DataFrame, persons: DataFrame, target: KeyedTable, run_id: str) -> bool:
     """Merge the login dates of stories not merged before into ``target``.
 
-    The ids of merged stories are kept beside the target, tagged with the run; only runs the target has
-    committed count as merged, so a run that failed half way is simply done again.  Earliest/latest merging
+    The ids of merged stories are kept beside the target, tagged with the run and the attempt; only
+    attempts the target has committed count as merged, so a run that failed half way is simply done again.  Earliest/latest merging
     is idempotent, so even a story merged twice could not change the result.
     """
     spark = target.spark
@@ -73,13 +73,12 @@ def merge_login_stories(stories: DataFrame, persons: DataFrame, target: KeyedTab
     merged = _read_or_none(spark, log_path, MERGED_STORIES_SCHEMA)
     new = stories
     if merged is not None:
-        committed = target.batches().select(F.col("batch_id").alias("run"))
-        done_ids = merged.join(committed, "run", "left_semi").select("story_id")
+        done_ids = merged.join(target.committed_attempts(), ["run", "attempt"], "left_semi").select("story_id")
         new = stories.join(done_ids, "story_id", "left_anti")
     attempt = uuid.uuid4().hex[:12]
     new.select("story_id").write.parquet(f"{log_path}/run={run_id}/attempt={attempt}")
     delta = login_dates_delta(new, persons)
-    return target.merge(delta, MERGE_LOGIN_DATES, run_id)
+    return target.merge(delta, MERGE_LOGIN_DATES, run_id, attempt)
 
 
 def latest_device_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -8,6 +8,7 @@ batch id, which the table records, so a micro-batch replayed after a failure is
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +23,15 @@ from marketplane.sources.keyed import KeyedTable, keep_extremes
 HOURLY_LATENESS = dt.timedelta(hours=24)
 
 
-def _file_stream(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
+def _file_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None) -> DataFrame:
     schema = spark.read.parquet(source_dir).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source_dir)
+
+
+def _query_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id Spark keeps in a checkpoint: the same after a restart, another one for a new checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint_dir}/metadata").first()[0])["id"]
 
 
 def _run(writer, checkpoint_dir: str) -> None:
@@ -34,9 +41,9 @@ def _run(writer, checkpoint_dir: str) -> None:
         raise query.exception()
 
 
-def _merge_each_batch(target: KeyedTable, build, combine, tag: str):
+def _merge_each_batch(target: KeyedTable, build, combine, tag: str, checkpoint_dir: str):
     def each(batch: DataFrame, batch_id: int) -> None:
-        target.merge(build(batch), combine, f"{tag}-{batch_id}")
+        target.merge(build(batch), combine, f"{tag}-{_query_id(target.spark, checkpoint_dir)}-{batch_id}")
 
     return each
 
@@ -49,7 +56,7 @@ def login_dates_stream(
     persons: DataFrame,
     target: KeyedTable,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep ``target`` (username, first and last login) current from login stories landing in ``source_dir``.
 
@@ -62,6 +69,7 @@ def login_dates_stream(
         lambda batch: login_dates_delta(batch, persons),
         keep_extremes(["username"], ["first_login_ts"], ["last_login_ts"]),
         "login-dates",
+        checkpoint_dir,
     )
     _run(stream.writeStream.foreachBatch(each), checkpoint_dir)
 
@@ -82,7 +90,7 @@ def offer_response_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def offer_response_stream(
-    spark: SparkSession, source_dir: str, target: KeyedTable, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, target: KeyedTable, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> None:
     """Keep per-offer latest response time and visibility current from offer events landing in a folder."""
     stream = _file_stream(spark, source_dir, files_per_batch)
@@ -91,6 +99,7 @@ def offer_response_stream(
         offer_response_summary,
         keep_extremes(["offer_id"], [], ["offer_response_ts", "is_visible_offer"]),
         "offer-responses",
+        checkpoint_dir,
     )
     _run(stream.writeStream.foreachBatch(each), checkpoint_dir)
 
@@ -140,7 +149,7 @@ def new_first_arrivals(batch: DataFrame, emitted_dir: str) -> DataFrame:
 
 
 def device_dedup_stream(
-    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> None:
     """Append each device event id once, at its first arrival, to the Parquet table at ``sink_dir``.
 
@@ -185,7 +194,7 @@ def _add_counts(previous: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 def device_hourly_country_stream(
-    spark: SparkSession, source_dir: str, target: KeyedTable, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, target: KeyedTable, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> None:
     """Hourly event counts per country from the device feed, each id counted once by its first arrival.
 
@@ -199,7 +208,7 @@ def device_hourly_country_stream(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         new = new_first_arrivals(batch, seen_dir).persist()
-        target.merge(hourly_country_counts(new), _add_counts, f"hourly-country-{batch_id}")
+        target.merge(hourly_country_counts(new), _add_counts, f"hourly-country-{_query_id(target.spark, checkpoint_dir)}-{batch_id}")
         new.write.mode("append").parquet(seen_dir)
         new.unpersist()
 

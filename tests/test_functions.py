@@ -59,3 +59,15 @@ def test_offer_terms_edge_cases(spark):
     assert got[8] == ("Hourly", None, None, Decimal("100.01"))
     q = {r["offer_id"]: r["reason"] for r in offer_terms_quarantine(df).collect()}
     assert q == {5: "blank", 6: "malformed", 9: "not_object", 10: "blank"}
+
+
+def test_text_after_an_id_or_a_json_value_makes_it_unreadable(spark):
+    from marketplane.functions.columns import parse_id
+    from marketplane.functions.json import lenient_json
+
+    ids = spark.createDataFrame([("12\n",), ("12",), ("-3",)], "t string").select(parse_id("t").alias("x"))
+    assert [r.x for r in ids.collect()] == [None, 12, -3]
+    # Deliberately broken JSON, made up for the test.
+    texts = ['{"a":1}', '{"a":1} xyz', '{"a":1} {"a":2}', '{"a":1},2', '[{"a":1,"a":2}]', "", " ", None, '{"a":', "null", ' {"a":1} ']
+    read = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", lenient_json("t").isNotNull().alias("ok"))
+    assert [r.i for r in read.orderBy("i").collect() if r.ok] == [0, 9, 10]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from marketplane.sources.keyed import KeyedTable, keep_extremes
 from marketplane.streaming import incremental as inc
+from marketplane.streaming.streams import login_dates_stream
 
 
 def test_keyed_merge_is_idempotent_and_order_free(spark, scratch):
@@ -41,3 +42,39 @@ def test_device_load_appends_each_id_once(spark, scratch):
     got = inc.read_device_staging(spark, target)
     assert sorted(r["id"] for r in got.collect()) == [1, 2, 4]
     assert got.where(F.col("username") != "ann").count() == 0
+
+
+def _stories(spark, *ids):
+    at = dt.datetime(2025, 1, 1)
+    rows = [(i, str(i), "request", None, "2", True, at + dt.timedelta(days=i)) for i in ids]
+    return spark.createDataFrame(rows, "story_id long, user_id string, request_id string, request_id1 string, template_id string, success boolean, created_ts timestamp_ntz")
+
+
+def _persons(spark):
+    return spark.createDataFrame([(i, f"user{i}") for i in range(1, 5)], "legacy_user_id long, legacy_id string")
+
+
+def test_stories_of_a_failed_attempt_are_merged_later(spark, scratch, monkeypatch):
+    table = KeyedTable(spark, f"{scratch}/dates", inc.LOGIN_DATES_SCHEMA, ["username"])
+    inc.merge_login_stories(_stories(spark, 3), _persons(spark), table, "r0")
+
+    def fail(*args, **kwargs):
+        raise OSError("made-up failure before the commit")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "merge", fail)
+        try:
+            inc.merge_login_stories(_stories(spark, 1, 2), _persons(spark), table, "r1")
+        except OSError:
+            pass
+    inc.merge_login_stories(_stories(spark, 1), _persons(spark), table, "r1")
+    inc.merge_login_stories(_stories(spark, 2), _persons(spark), table, "r2")
+    assert sorted(r.username for r in table.read().collect()) == ["user1", "user2", "user3"]
+
+
+def test_stream_with_a_new_checkpoint_keeps_new_rows(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/dates", inc.LOGIN_DATES_SCHEMA, ["username"])
+    for i in (1, 2):
+        _stories(spark, i).write.parquet(f"{scratch}/in{i}")
+        login_dates_stream(spark, f"{scratch}/in{i}", _persons(spark), table, f"{scratch}/checkpoint{i}")
+    assert sorted(r.username for r in table.read().collect()) == ["user1", "user2"]
