@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketplane.llm import contamination, labelled_pages, main_text, mixing, near_duplicates, personal_data, quality, repeats, topk, urls
+from marketplane.llm import contamination, labelled_pages, main_text, mixing, near_duplicates, personal_data, quality, repeats, tokens, topk, urls
 from marketplane.session import prepare
 from marketplane.sources.catalog import read_table
 
@@ -81,3 +84,17 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What stays of every document without passages of 400 bytes or more that occur elsewhere, as a digest."""
     kept = repeats.remove_repeats(read_table(prepare(spark), root, "documents", ["doc_id", "text"]), length=400)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def redacted_token_counts(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
+    """Tokens of every document as it is and with personal data redacted; only text around redactions is encoded twice.
+
+    ``vocabulary`` is a rank file, by default ``byte_bpe_50k.tiktoken`` in the folder named by ``TOKENIZER_DIR``.
+    """
+    ranks = Path(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
+    docs = read_table(prepare(spark), root, "documents", ["doc_id", "text"])
+    found = personal_data.find_personal_data(tokens.count_tokens(docs, ranks), personal_data.train_span_model(spark))
+    names = F.array(*[F.lit(f"[{k.upper()}]") for k in personal_data.KINDS])
+    edits = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["kind"]).alias("text")))
+    return tokens.recount_tokens(found.withColumn("edits", edits), ranks).select(
+        "doc_id", F.col("n_tokens_before").alias("n_tokens"), F.col("n_tokens").alias("n_tokens_redacted"), "n_encoded")
