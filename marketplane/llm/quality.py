@@ -31,11 +31,11 @@ def text_statistics(text: Column) -> Column:
     words = F.greatest(F.size(split), F.lit(1)).cast("double")
 
     def share(characters: str) -> Column:
-        return (F.length(text) - F.length(F.translate(text, characters, ""))) / size
+        return F.length(F.regexp_replace(text, f"[^{characters}]+", "")) / size
 
     return F.array(
-        F.log1p(words), size / words, share("#$%&*@^~_=+<>{}[]\\!"), share("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), share("0123456789"),
-        share(".,;:?'\"()-"), share(" \t"), share("\n\r"), share("|"), F.size(F.array_distinct(split)) / words,
+        F.log1p(words), size / words, share(r"#$%&*@\^~_=+<>{}\[\]\\!"), share("A-Z"), share("0-9"),
+        share(r".,;:?'\"()\-"), share(r" \t"), share(r"\n\r"), share("|"), F.size(F.array_distinct(split)) / words,
     )
 
 
