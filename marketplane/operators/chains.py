@@ -19,10 +19,6 @@ from pyspark.sql import types as T
 
 from marketplane.session import run_dir
 
-# Unfinished nodes are broadcast to the lookup scan while there are at most this many (counted exactly each
-# round); beyond it both sides are shuffled on the node id.
-BROADCAST_PENDING_ROWS = 1_000_000
-
 
 def _rounds_needed(pending: int, rounds_done: int) -> int:
     """Rounds after which every acyclic node is finished, given ``pending`` unfinished after ``rounds_done``.
@@ -83,8 +79,6 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             F.col("dist").alias("__dist"),
             F.col("done").alias("__done"),
         )
-        if pending <= BROADCAST_PENDING_ROWS:
-            todo = F.broadcast(todo)
         advanced = lookup.join(todo, todo["hop"] == lookup["__node"], "inner").select(
             "node",
             F.col("__hop").alias("hop"),

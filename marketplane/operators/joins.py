@@ -5,35 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A band table this small is broadcast to every task; larger ones are joined through range buckets.
-BAND_BROADCAST_LIMIT = 10_000
-
 
 def band_join(
-    df: DataFrame,
-    bands: DataFrame,
-    value: str,
-    lo: str,
-    hi: str,
-    *,
-    band_rows: int | None = None,
-    bucket_width: float | None = None,
-    how: str = "inner",
+    df: DataFrame, bands: DataFrame, value: str, lo: str, hi: str, *, bucket_width: float | None = None, how: str = "inner"
 ) -> DataFrame:
     """Join each row of ``df`` to every band with ``lo <= value <= hi`` (bounds inclusive).
 
-    A value on a shared bound matches both bands.  When the band table is known to be small (``band_rows``
-    given, or counted here) it is broadcast and Spark runs a nested-loop join against the local copy with no
-    shuffle of ``df``.  Beyond ``BAND_BROADCAST_LIMIT`` rows the bands are expanded into fixed-width range
-    buckets and joined on the bucket id, an equi join Spark can hash-partition, then filtered exactly.
+    A value on a shared bound matches both bands.  A fixed handful of bands is best passed as ``broadcast(bands)``:
+    Spark then compares every row with the local copy and doesn't shuffle ``df``.  For a band table that grows, give
+    ``bucket_width``: bands are expanded into range buckets of that width and joined on the bucket id, an equi join that
+    Spark can hash-partition, then filtered exactly.
     """
-    if band_rows is None:
-        band_rows = bands.count()
     cond = (F.col(value) >= F.col(lo)) & (F.col(value) <= F.col(hi))
-    if band_rows <= BAND_BROADCAST_LIMIT:
-        return df.join(F.broadcast(bands), cond, how)
     if bucket_width is None:
-        raise ValueError("band table too large to broadcast; pass bucket_width for the bucketed join")
+        return df.join(bands, cond, how)
     w = float(bucket_width)
     b = bands.withColumn(
         "__bucket",

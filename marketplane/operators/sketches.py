@@ -1,55 +1,20 @@
-"""Approximate distinct counts that stay exact where the sketch error would matter."""
+"""Approximate distinct counts from mergeable sketches."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Groups whose estimate is below this are recounted exactly.
-EXACT_BELOW = 200
 
+def approx_distinct_by(df: DataFrame, keys: Sequence[str], value: Column, name: str, relative_error: float = 0.01) -> DataFrame:
+    """Distinct non-NULL ``value`` per ``keys`` group, in one pass with partial sketches before the shuffle.
 
-def approx_distinct_by(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: Column,
-    name: str,
-    relative_error: float = 0.01,
-    exact_below: int = EXACT_BELOW,
-) -> DataFrame:
-    """Distinct non-NULL ``value`` per ``keys`` group.
-
-    Every group gets a HyperLogLog++ estimate from one pass with map-side sketches.  For groups whose
-    estimate is small, where a sketch's absolute error of one or two is a large relative error, the count is
-    redone exactly: only those groups' rows are kept (a semi join on the small set of group keys) and
-    counted with a two-level distinct.  Large groups never pay for the exact pass.
+    The sketch lists its values while they are few, so counts of some hundred or less come out exact; larger ones
+    have about the given standard error.  A group with only NULL values counts 0.
     """
-    keys = list(keys)
-    rows = df.select(*keys, value.alias("__value"))
-    approx = rows.groupBy(*keys).agg(F.approx_count_distinct("__value", relative_error).alias("__approx"))
-    small = approx.where(F.col("__approx") < exact_below).select(*[F.col(k).alias(f"__k_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = rows[k].eqNullSafe(small[f"__k_{k}"])
-        cond = c if cond is None else cond & c
-    exact = (
-        rows.where(F.col("__value").isNotNull())
-        .join(small, cond, "left_semi")
-        .select(*keys, "__value")
-        .distinct()
-        .groupBy(*[F.col(k).alias(f"__e_{k}") for k in keys])
-        .agg(F.count(F.lit(1)).alias("__exact"))
-    )
-    jcond = None
-    for k in keys:
-        c = approx[k].eqNullSafe(exact[f"__e_{k}"])
-        jcond = c if jcond is None else jcond & c
-    out = approx.join(exact, jcond, "left")
-    count = (
-        F.when(F.col("__approx") < exact_below, F.coalesce(F.col("__exact"), F.lit(0)))
-        .otherwise(F.col("__approx"))
-        .cast("bigint")
-    )
-    return out.select(*keys, count.alias(name))
+    precision = min(max(math.ceil(2 * math.log2(1.04 / relative_error)), 4), 21)
+    sketch = F.hll_sketch_agg(value, F.lit(precision))
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).alias(name))

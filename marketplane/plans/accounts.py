@@ -113,8 +113,8 @@ def internal_accounts(entities: DataFrame, lookup: DataFrame) -> DataFrame:
     rows = unpivot_grains(
         e,
         {
-            "company": {"client_id": F.col("ae_root_team_rid").cast("string"), "username": F.lit(None).cast("string")},
-            "user": {"client_id": F.lit(None).cast("string"), "username": F.col("ae_user_nid")},
+            "company": {"client_id": F.col("ae_root_team_rid").cast("bigint"), "username": F.lit(None).cast("string")},
+            "user": {"client_id": F.lit(None).cast("bigint"), "username": F.col("ae_user_nid")},
         },
     )
     return rows.distinct()
@@ -147,10 +147,11 @@ def invited_relationships(invitations: DataFrame, orgs: DataFrame) -> DataFrame:
     )
 
 
-def offer_fact_flags(offer_fact: DataFrame, relationships: DataFrame, rate_plans: DataFrame) -> DataFrame:
+def offer_fact_flags(offer_fact: DataFrame, relationships: DataFrame, rate_plans: DataFrame, orgs: DataFrame) -> DataFrame:
     """The offer fact with its bring-your-own and scheduled-rate-increase columns filled.
 
-    ``is_byo``: the offer's client, and its freelancer or agency, form a bring-your-own relationship.
+    ``is_byo``: the top-level organisation of the offer's client, and the offer's freelancer or agency, form a
+    bring-your-own relationship.
     ``is_sri_enabled`` and the two ``sri_`` columns: a live rate-increase plan exists for the offer's
     contract; with several, the highest rate wins, then the shortest cadence.
     """
@@ -161,8 +162,11 @@ def offer_fact_flags(offer_fact: DataFrame, relationships: DataFrame, rate_plans
     teams = byo.where(F.col("agency_agora_company_id").isNotNull()).select(
         F.col("client_agora_company_id").alias("__c2"), F.col("agency_agora_company_id").alias("__t")
     ).distinct()
-    f = offer_fact.join(people, (F.col("client_org_id") == people["__c1"]) & (F.col("vendor_person_id") == people["__p"]), "left")
-    f = f.join(teams, (F.col("client_org_id") == teams["__c2"]) & (F.col("vendor_team_id") == teams["__t"]), "left")
+    tops = orgs.groupBy(F.col("uid").alias("__org")).agg(F.min("top_level_org_uid").alias("__top"))
+    f = offer_fact.join(tops, F.col("client_org_id") == tops["__org"], "left")
+    client = F.coalesce("__top", "client_org_id")
+    f = f.join(people, (client == people["__c1"]) & (F.col("vendor_person_id") == people["__p"]), "left")
+    f = f.join(teams, (client == teams["__c2"]) & (F.col("vendor_team_id") == teams["__t"]), "left")
     plans = best_per_key(
         rate_plans.where(F.col("domain") == "contract"),
         ["domain_id"],

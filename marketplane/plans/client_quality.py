@@ -116,7 +116,7 @@ def client_quality_stage(scores: DataFrame, openings: DataFrame, orgs: DataFrame
     value = value.join(posts, value["post_id"] == posts["post_key"]).join(
         clients, F.col("post_company_uid") == clients["client_key"]
     )
-    value = band_join(value, segments, "dollar_amount", "min_value", "max_value", band_rows=len(QUALITY_SEGMENTS))
+    value = band_join(value, seg, "dollar_amount", "min_value", "max_value")
     value = value.select(
         "client_id",
         F.col("client_key").alias("agora_company_id"),
@@ -162,7 +162,7 @@ def segment_band_assignment(scores: DataFrame, segments: DataFrame) -> DataFrame
     value = scores.where((F.col("source") == "value_model") & F.col("dollar_amount").isNotNull()).select(
         "score_id", "dollar_amount"
     )
-    out = band_join(value, segments, "dollar_amount", "min_value", "max_value", band_rows=len(QUALITY_SEGMENTS))
+    out = band_join(value, F.broadcast(segments), "dollar_amount", "min_value", "max_value")
     return out.select(
         "score_id",
         "dollar_amount",

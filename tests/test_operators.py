@@ -84,9 +84,9 @@ def test_chain_roots_with_cycles_and_dangling_parents(spark):
 def test_band_join_inclusive_bounds_and_bucketed_path_agree(spark):
     bands = spark.createDataFrame([(1, 0.0, 10.0), (2, 10.0, 20.0), (3, 50.0, 1000.0)], "v int, lo double, hi double")
     vals = spark.createDataFrame([(1, 10.0), (2, 5.0), (3, 30.0), (4, None), (5, 1000.0)], "id int, x double")
-    small = sorted(tuple(r) for r in band_join(vals, bands, "x", "lo", "hi", band_rows=3).select("id", "v").collect())
+    small = sorted(tuple(r) for r in band_join(vals, F.broadcast(bands), "x", "lo", "hi").select("id", "v").collect())
     assert small == [(1, 1), (1, 2), (2, 1), (5, 3)]
-    bucketed = band_join(vals, bands, "x", "lo", "hi", band_rows=10**9, bucket_width=7.0).select("id", "v")
+    bucketed = band_join(vals, bands, "x", "lo", "hi", bucket_width=7.0).select("id", "v")
     assert sorted(tuple(r) for r in bucketed.collect()) == small
 
 
