@@ -6,7 +6,7 @@ generation and never leaves the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -68,10 +68,6 @@ def decode(c: str | Column, mapping: Mapping[Any, Any], default: Any = None) ->
     return out.otherwise(F.lit(default))
 
 
-def empty_as_null(c: str | Column, sentinel: str = "") -> Column:
-    return F.nullif(col_(c), F.lit(sentinel))
-
-
 def to_money(c: str | Column, precision: int = 38, scale: int = 2) -> Column:
     """Decimal cast that rounds half up (Spark's decimal cast rounding)."""
     return col_(c).cast(f"decimal({precision},{scale})")
@@ -83,10 +79,6 @@ def title_case_word(c: str | Column) -> Column:
     return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 2147483647)))
 
 
-def any_of(c: str | Column, values: Iterable[Any]) -> Column:
-    return col_(c).isin(list(values))
-
-
 def truncate_text(c: str | Column, n: int = 255) -> Column:
     return F.substring(col_(c), 1, n)
 

@@ -7,6 +7,8 @@ result (overwrite, append or merge) is up to the caller; ``marketplane.build`` w
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketplane.plans import activity as act
@@ -15,7 +17,7 @@ from marketplane.plans import client_quality as cq
 from marketplane.plans import devices as dev
 from marketplane.plans import directory as dirs
 from marketplane.plans import hiring as hire
-from marketplane.session import prepare
+from marketplane.session import prepare, shared_dir
 from marketplane.sources.catalog import Tables
 
 
@@ -38,7 +40,7 @@ def client_quality_stage(spark: SparkSession, root: str) -> DataFrame:
 
 def client_quality_best(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return cq.client_quality_best_direct(
+    return cq.client_quality_best(
         t("quality_scores", "source", "opening", "employer", "pred_label", "opening_uid", "dollar_amount"),
         t("openings", "uid", "company_uid", "created_ts", "is_premium"),
         t("orgs", "uid", "legacy_ref", "type", "legacy_type"),
@@ -191,13 +193,13 @@ def org_directory(spark: SparkSession, root: str) -> DataFrame:
     return _org_directory(_tables(spark, root))
 
 
-def person_directory(spark: SparkSession, root: str) -> DataFrame:
+def person_directory(spark: SparkSession, root: str, built_org_directory: DataFrame | None = None) -> DataFrame:
     t = _tables(spark, root)
     return dirs.person_directory(
         t("persons"),
         t("memberships", "org_uid", "prs_uid", "is_default", "act_status", "created_on"),
         t("orgs", "uid", "type", "legacy_type", "legacy_ref", "name"),
-        _org_directory(t),
+        _org_directory(t) if built_org_directory is None else built_org_directory,
     )
 
 
@@ -299,18 +301,8 @@ def table_checks(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def legacy_reconcile(spark: SparkSession, root: str) -> DataFrame:
-    """Which legacy job posts the rebuilt enriched openings dropped or changed, per post."""
-    from marketplane.plans import checks
-
-    t = _tables(spark, root)
-    rebuilt = hire.job_openings(t("openings"), t("contracts", "opening_uid", "status", "delivery_model"), t("places"))
-    return checks.openings_reconcile(t("openings"), rebuilt)
-
-
 def full_staging_build(spark: SparkSession, root: str) -> DataFrame:
-    """Build every staging table into a fresh folder under the shared checkpoint folder."""
+    """Build every staging table into the folder that the shared checkpoint folder keeps for the tables of ``root``."""
     from marketplane.build import build_staging
-    from marketplane.session import run_dir
 
-    return build_staging(spark, root, run_dir(spark, "staging"))
+    return build_staging(spark, root, f"{shared_dir(spark)}/staging-{hashlib.sha256(root.encode()).hexdigest()[:12]}")

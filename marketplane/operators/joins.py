@@ -35,7 +35,7 @@ def exists_flag(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
     """
     keys = lookup.select(F.col(right_key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
     keys = keys.withColumn("__hit", F.lit(True))
-    out = df.join(keys, F.col(left_key) == F.col("__k"), "left")
+    out = left_join_skipping_nulls(df, keys, F.col(left_key), "__k")
     return out.withColumn(name, F.coalesce(F.col("__hit"), F.lit(False))).drop("__k", "__hit")
 
 
@@ -45,15 +45,14 @@ def typed_lookup_key(kind: Column, expected: str, key: Column) -> Column:
 
 
 def left_join_skipping_nulls(df: DataFrame, lookup: DataFrame, left_key: Column, right_key: str) -> DataFrame:
-    """Left join on ``left_key == lookup[right_key]`` where rows with a NULL key bypass the shuffle.
+    """Left join on ``left_key == lookup[right_key]`` that spreads rows with a NULL key over all tasks.
 
-    A NULL key can never match, yet a shuffle join would send every NULL-keyed row to the same task.  Those
-    rows are passed through with NULL lookup columns and only keyed rows are joined.
+    A NULL key can never match, yet a shuffle join would send every NULL-keyed row to the same task.  A second join
+    key, a hash of the row where the key is NULL and 0 elsewhere, deals them out.
     """
-    keyed = df.withColumn("__lk", left_key)
-    look_cols = [c for c in lookup.columns]
-    nulls = keyed.where(F.col("__lk").isNull())
-    for c in look_cols:
-        nulls = nulls.withColumn(c, F.lit(None).cast(lookup.schema[c].dataType))
-    joined = keyed.where(F.col("__lk").isNotNull()).join(lookup, F.col("__lk") == lookup[right_key], "left")
-    return joined.unionByName(nulls).drop("__lk")
+    left = df.withColumn("__lk", left_key)
+    left = left.withColumn("__spread", F.when(F.col("__lk").isNull(), F.xxhash64(*df.columns)).otherwise(F.lit(0)))
+    # Always 0, but computed: a literal would be folded away and with it the second join key.
+    right = lookup.withColumn("__zero", F.pmod(F.xxhash64(right_key), F.lit(1)))
+    joined = left.join(right, (left["__lk"] == right[right_key]) & (left["__spread"] == right["__zero"]), "left")
+    return joined.drop("__lk", "__spread", "__zero")

@@ -112,14 +112,3 @@ def reconcile(old: DataFrame, new: DataFrame, key: Sequence[str], columns: Seque
         status.alias("status"),
         F.when(both, diffs).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
     )
-
-
-def reconcile_summary(result: DataFrame) -> DataFrame:
-    """Counts per status, and per changed column, of a ``reconcile`` result."""
-    by_status = result.groupBy(F.lit("status").alias("measure"), F.col("status").alias("name")).count()
-    by_column = (
-        result.select(F.explode("changed_columns").alias("name"))
-        .groupBy(F.lit("changed_column").alias("measure"), "name")
-        .count()
-    )
-    return by_status.unionByName(by_column)

@@ -51,6 +51,6 @@ def table_checks(
     return reduce(DataFrame.unionByName, parts)
 
 
-def openings_reconcile(legacy_openings: DataFrame, rebuilt_openings: DataFrame) -> DataFrame:
-    """Compare the rebuilt enriched openings with the legacy openings on uid over their shared columns."""
-    return reconcile(legacy_openings, rebuilt_openings, ["uid"])
+def login_dates_reconcile(merged: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Compare the login dates that merges keep current with those rebuilt from all stories, user by user."""
+    return reconcile(merged, rebuilt, ["username"])

@@ -36,21 +36,6 @@ SEGMENT_SCHEMA = T.StructType(
     ]
 )
 
-STAGE_COLUMNS = [
-    "client_id",
-    "agora_company_id",
-    "post_id",
-    "agora_post_id",
-    "projected_client_quality_value",
-    "projected_client_quality_segment",
-    "client_key",
-    "post_key",
-    "post_date",
-    "is_fjp",
-    "src_table_name",
-]
-
-
 def quality_segments(spark: SparkSession) -> DataFrame:
     """The segment bands as a small local relation (five rows, so always safe to broadcast)."""
     from decimal import Decimal
@@ -74,12 +59,8 @@ def _posts(openings: DataFrame) -> DataFrame:
     )
 
 
-def client_quality_stage(scores: DataFrame, openings: DataFrame, orgs: DataFrame, segments: DataFrame) -> DataFrame:
-    """All matched predictions with ``row_rank`` 1..n per client.
-
-    Rank order: premium posts first (NULL before true), earlier post date (NULL last), source tag (value model
-    before label model), then post, value and score post id so that tied rows are identical.
-    """
+def _predictions(scores: DataFrame, openings: DataFrame, orgs: DataFrame, segments: DataFrame) -> DataFrame:
+    """All predictions of both models that match a post, a client and a segment."""
     clients = _clients(orgs)
     posts = _posts(openings)
     seg = F.broadcast(segments)
@@ -131,14 +112,17 @@ def client_quality_stage(scores: DataFrame, openings: DataFrame, orgs: DataFrame
         F.lit(VALUE_MODEL_TAG).alias("src_table_name"),
     )
 
-    both = value.unionByName(label)
-    return rank_within(both, ["client_key"], _rank_order())
+    return value.unionByName(label)
+
 
+def _leading_order():
+    """Premium posts first (NULL before true), then earlier posts (NULL last)."""
+    return {"is_fjp": F.desc_nulls_first("is_fjp"), "post_date": F.asc_nulls_last("post_date")}
 
-def _rank_order():
+
+def _order_of_ties():
+    """Source tag (value model before label model), then post, value and score post id, so that tied rows are identical."""
     return [
-        F.col("is_fjp").desc_nulls_first(),
-        F.col("post_date").asc_nulls_last(),
         F.col("src_table_name").asc(),
         F.col("post_key").asc(),
         F.col("projected_client_quality_value").asc(),
@@ -146,15 +130,15 @@ def _rank_order():
     ]
 
 
-def client_quality_best(stage: DataFrame) -> DataFrame:
-    """The top-ranked prediction per client, all mart columns but the rank."""
-    return stage.where(F.col("row_rank") == 1).select(*STAGE_COLUMNS)
+def client_quality_stage(scores: DataFrame, openings: DataFrame, orgs: DataFrame, segments: DataFrame) -> DataFrame:
+    """All matched predictions with ``row_rank`` 1..n per client."""
+    return rank_within(_predictions(scores, openings, orgs, segments), ["client_key"], _leading_order(), _order_of_ties())
 
 
-def client_quality_best_direct(scores: DataFrame, openings: DataFrame, orgs: DataFrame, segments: DataFrame) -> DataFrame:
-    """Same result as ``client_quality_best`` without numbering every row: a grouped top-1 per client."""
-    stage = client_quality_stage(scores, openings, orgs, segments).drop("row_rank")
-    return best_per_key(stage, ["client_key"], _rank_order())
+def client_quality_best(scores: DataFrame, openings: DataFrame, orgs: DataFrame, segments: DataFrame) -> DataFrame:
+    """The top-ranked prediction per client: a grouped top-1 that numbers no other row."""
+    return best_per_key(
+        _predictions(scores, openings, orgs, segments), ["client_key"], [*_leading_order().values(), *_order_of_ties()])
 
 
 def segment_band_assignment(scores: DataFrame, segments: DataFrame) -> DataFrame:

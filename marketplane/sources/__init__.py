@@ -1,6 +1,6 @@
-"""Reading raw tables and publishing results."""
+"""Reading raw tables and keeping keyed ones."""
 
 from marketplane.sources.catalog import Tables, read_table, require_columns
-from marketplane.sources.sinks import append_table
+from marketplane.sources.keyed import KeyedTable
 
-__all__ = ["Tables", "read_table", "require_columns", "append_table"]
+__all__ = ["KeyedTable", "Tables", "read_table", "require_columns"]

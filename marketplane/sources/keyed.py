@@ -1,13 +1,10 @@
 """A keyed Parquet table that accepts merges (upserts) and records which batches it has taken in.
 
-Plain Parquet has no MERGE, so each merge writes a complete new version of the table into a folder of its
-own (never reused) and then appends one row naming that folder to a commit log.  Readers take the newest
-committed version; a merge that died before its commit row leaves a folder that no reader sees, and
-rerunning the same batch id is a no-op.  Nothing is ever deleted or overwritten.  Everything is written through Spark's job committer, so it works on any shared file system or
-object store.
-
-The merge rewrites the whole table, which suits dimension-sized tables keyed by user or offer; it reads
-the previous version once and the delta once per merge.
+Plain Parquet has no MERGE, so a merge appends: it writes its own rows, reduced to one per key, into a folder of their
+own and then adds one row naming that folder to a commit log.  Readers take the committed folders together and reduce
+them by the table's rule.  A merge costs what its batch costs, whatever the table holds; ``compact`` rewrites the table
+as one folder when there are many.  A merge that died before its commit row leaves a folder that no reader sees, and
+rerunning the same batch id is a no-op.  Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -20,26 +17,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketplane.operators.ranking import best_per_key
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType()),
         T.StructField("batch_id", T.StringType()),
-        T.StructField("n_rows", T.LongType()),
+        T.StructField("whole_table", T.BooleanType()),
         T.StructField("committed_at", T.TimestampNTZType()),
         T.StructField("location", T.StringType()),
     ]
 )
 
-# combine(previous, delta) -> new full table; both inputs have the table's schema.
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# Reduces rows of any number of merges to one row per key; parts may be reduced first and in any order.
+Combine = Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: list[str]):
+    """``combine`` is the table's merge rule; one writer at a time may merge or compact."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, combine: Combine):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.key = list(key)
+        self.combine = combine
 
     @property
     def _log(self) -> str:
@@ -71,55 +72,51 @@ class KeyedTable:
         return commits
 
     def read(self) -> DataFrame:
-        """The newest committed version (empty before the first merge)."""
-        commits = self._commits()
-        if commits is None:
+        """The table's rows, one per key (empty before the first merge)."""
+        commits = self.batches()
+        newest_whole = commits.where("whole_table").agg(F.coalesce(F.max("version"), F.lit(0))).first()[0]
+        locations = [r["location"] for r in commits.where(F.col("version") >= newest_whole).select("location").collect()]
+        if not locations:
             return self.spark.createDataFrame([], self.schema)
-        newest = commits.orderBy(F.col("version").desc()).select("location").first()
-        return self.spark.read.schema(self.schema).parquet(newest["location"])
+        rows = self.spark.read.schema(self.schema).parquet(*locations)
+        return rows if len(locations) == 1 else self.combine(rows).select(*self.schema.names)
 
     def committed_attempts(self) -> DataFrame:
         """``run`` and ``attempt`` of every committed merge."""
         return self.batches().select(F.col("batch_id").alias("run"), F.regexp_extract("location", "-([^-/]+)$", 1).alias("attempt"))
 
-    def merge(self, delta: DataFrame, combine: Combine, batch_id: str, attempt: str | None = None) -> bool:
+    def merge(self, delta: DataFrame, batch_id: str, attempt: str | None = None) -> bool:
         """Merge ``delta`` under ``batch_id``; returns False when that batch was already committed.
 
-        ``attempt`` (letters and digits) tells this try from earlier ones of the same batch.  One writer at a time may
-        merge into a table.
+        ``attempt`` (letters and digits) tells this try from earlier ones of the same batch.
         """
         if self.has_batch(batch_id):
             return False
-        v = self.version()
-        new = combine(self.read(), delta.select(*[f.name for f in self.schema]))
-        target = f"{self.path}/v{v + 1}-{attempt or uuid.uuid4().hex[:12]}"
-        new.write.parquet(target)
-        n = self.spark.read.parquet(target).count()
-        commit = self.spark.createDataFrame(
-            [(v + 1, batch_id, n, dt.datetime.now(dt.UTC).replace(tzinfo=None), target)], COMMIT_SCHEMA
-        )
-        commit.coalesce(1).write.mode("append").parquet(self._log)
+        self._commit(self.combine(delta.select(*self.schema.names)), batch_id, False, attempt)
         return True
 
+    def compact(self) -> None:
+        """Rewrite the table as one folder, so that readers have no merges left to combine."""
+        self._commit(self.read(), f"compact-{uuid.uuid4().hex}", True)
 
-def keep_extremes(key: list[str], earliest: list[str], latest: list[str]) -> Combine:
-    """Combine rule: per key, the earliest of ``earliest`` columns and the latest non-NULL of ``latest``."""
+    def _commit(self, rows: DataFrame, batch_id: str, whole_table: bool, attempt: str | None = None) -> None:
+        version = self.version() + 1
+        target = f"{self.path}/v{version}-{attempt or uuid.uuid4().hex[:12]}"
+        rows.select(*self.schema.names).write.parquet(target)
+        commit = (version, batch_id, whole_table, dt.datetime.now(dt.UTC).replace(tzinfo=None), target)
+        self.spark.createDataFrame([commit], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
 
-    def combine(previous: DataFrame, delta: DataFrame) -> DataFrame:
-        both = previous.unionByName(delta)
-        aggs = [F.min(c).alias(c) for c in earliest] + [F.max(c).alias(c) for c in latest]
-        return both.groupBy(*key).agg(*aggs)
 
-    return combine
+def keep_extremes(key: list[str], earliest: list[str], latest: list[str]) -> Combine:
+    """Merge rule: per key, the earliest of ``earliest`` columns and the latest non-NULL of ``latest``."""
+    return lambda rows: rows.groupBy(*key).agg(*[F.min(c).alias(c) for c in earliest], *[F.max(c).alias(c) for c in latest])
 
 
 def keep_latest_row(key: list[str], order: list[str]) -> Combine:
-    """Combine rule: per key, the row that is greatest under ``order`` (e.g. event time, then id)."""
-
-    def combine(previous: DataFrame, delta: DataFrame) -> DataFrame:
-        from marketplane.operators.ranking import best_per_key
+    """Merge rule: per key, the row that is greatest under ``order`` (e.g. event time, then id)."""
+    return lambda rows: best_per_key(rows, key, [F.col(c).desc_nulls_last() for c in order])
 
-        both = previous.unionByName(delta)
-        return best_per_key(both, key, [F.col(c).desc_nulls_last() for c in order])
 
-    return combine
+def add_up(key: list[str], total: str) -> Combine:
+    """Merge rule: per key, the sum of ``total``."""
+    return lambda rows: rows.groupBy(*key).agg(F.sum(total).cast("bigint").alias(total))

@@ -39,10 +39,7 @@ LATEST_DEVICE_SCHEMA = T.StructType(
 
 
 def login_dates_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, LOGIN_DATES_SCHEMA, ["username"])
-
-
-MERGE_LOGIN_DATES = keep_extremes(["username"], ["first_login_ts"], ["last_login_ts"])
+    return KeyedTable(spark, path, LOGIN_DATES_SCHEMA, keep_extremes(["username"], ["first_login_ts"], ["last_login_ts"]))
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -78,18 +75,13 @@ def merge_login_stories(stories: DataFrame, persons: DataFrame, target: KeyedTab
     attempt = uuid.uuid4().hex[:12]
     new.select("story_id").write.parquet(f"{log_path}/run={run_id}/attempt={attempt}")
     delta = login_dates_delta(new, persons)
-    return target.merge(delta, MERGE_LOGIN_DATES, run_id, attempt)
+    return target.merge(delta, run_id, attempt)
 
 
 def latest_device_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, LATEST_DEVICE_SCHEMA, ["username"])
-
-
-# Latest event time wins, then the highest id; the device columns only break ties between copies.
-MERGE_LATEST_DEVICE = keep_latest_row(
-    ["username"],
-    ["ts", "id", "realipaddress_loc_countrycode", "device_os", "device_browser_type", "device_type"],
-)
+    # Latest event time wins, then the highest id; the device columns only break ties between copies.
+    order = ["ts", "id", "realipaddress_loc_countrycode", "device_os", "device_browser_type", "device_type"]
+    return KeyedTable(spark, path, LATEST_DEVICE_SCHEMA, keep_latest_row(["username"], order))
 
 
 def merge_device_events(devices: DataFrame, target: KeyedTable, run_id: str) -> bool:
@@ -106,7 +98,7 @@ def merge_device_events(devices: DataFrame, target: KeyedTable, run_id: str) ->
         "device_type",
         "realipaddress_loc_countrycode",
     )
-    return target.merge(delta, MERGE_LATEST_DEVICE, run_id)
+    return target.merge(delta, run_id)
 
 
 def load_new_device_events(devices: DataFrame, target_path: str, load_ts: dt.datetime | None = None) -> int:

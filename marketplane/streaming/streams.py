@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from marketplane.operators.ranking import best_per_key
 from marketplane.plans.activity import login_dates_delta
 from marketplane.plans.hiring import offer_response_summary
-from marketplane.sources.keyed import KeyedTable, keep_extremes
+from marketplane.sources.keyed import KeyedTable, add_up, keep_extremes
 
 # Events reaching the feed more than this long after their hour has ended are not counted.
 HOURLY_LATENESS = dt.timedelta(hours=24)
@@ -41,9 +41,9 @@ def _run(writer, checkpoint_dir: str) -> None:
         raise query.exception()
 
 
-def _merge_each_batch(target: KeyedTable, build, combine, tag: str, checkpoint_dir: str):
+def _merge_each_batch(target: KeyedTable, build, tag: str, checkpoint_dir: str):
     def each(batch: DataFrame, batch_id: int) -> None:
-        target.merge(build(batch), combine, f"{tag}-{_query_id(target.spark, checkpoint_dir)}-{batch_id}")
+        target.merge(build(batch), f"{tag}-{_query_id(target.spark, checkpoint_dir)}-{batch_id}")
 
     return each
 
@@ -67,7 +67,6 @@ def login_dates_stream(
     each = _merge_each_batch(
         target,
         lambda batch: login_dates_delta(batch, persons),
-        keep_extremes(["username"], ["first_login_ts"], ["last_login_ts"]),
         "login-dates",
         checkpoint_dir,
     )
@@ -86,7 +85,7 @@ OFFER_RESPONSE_SCHEMA = T.StructType(
 
 
 def offer_response_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, OFFER_RESPONSE_SCHEMA, ["offer_id"])
+    return KeyedTable(spark, path, OFFER_RESPONSE_SCHEMA, keep_extremes(["offer_id"], [], ["offer_response_ts", "is_visible_offer"]))
 
 
 def offer_response_stream(
@@ -97,7 +96,6 @@ def offer_response_stream(
     each = _merge_each_batch(
         target,
         offer_response_summary,
-        keep_extremes(["offer_id"], [], ["offer_response_ts", "is_visible_offer"]),
         "offer-responses",
         checkpoint_dir,
     )
@@ -174,7 +172,7 @@ HOURLY_COUNTS_SCHEMA = T.StructType(
 
 
 def hourly_counts_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, HOURLY_COUNTS_SCHEMA, ["window_start", "countrycode"])
+    return KeyedTable(spark, path, HOURLY_COUNTS_SCHEMA, add_up(["window_start", "window_end", "countrycode"], "n_events"))
 
 
 def hourly_country_counts(events: DataFrame) -> DataFrame:
@@ -188,11 +186,6 @@ def hourly_country_counts(events: DataFrame) -> DataFrame:
     return rows.groupBy("window_start", "window_end", "countrycode").agg(F.count(F.lit(1)).alias("n_events"))
 
 
-def _add_counts(previous: DataFrame, delta: DataFrame) -> DataFrame:
-    both = previous.unionByName(delta)
-    return both.groupBy("window_start", "window_end", "countrycode").agg(F.sum("n_events").cast("bigint").alias("n_events"))
-
-
 def device_hourly_country_stream(
     spark: SparkSession, source_dir: str, target: KeyedTable, checkpoint_dir: str, files_per_batch: int | None = None
 ) -> None:
@@ -208,7 +201,7 @@ def device_hourly_country_stream(
 
     def each(batch: DataFrame, batch_id: int) -> None:
         new = new_first_arrivals(batch, seen_dir).persist()
-        target.merge(hourly_country_counts(new), _add_counts, f"hourly-country-{_query_id(target.spark, checkpoint_dir)}-{batch_id}")
+        target.merge(hourly_country_counts(new), f"hourly-country-{_query_id(target.spark, checkpoint_dir)}-{batch_id}")
         new.write.mode("append").parquet(seen_dir)
         new.unpersist()
 

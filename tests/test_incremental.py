@@ -3,8 +3,10 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketplane.sources.keyed import KeyedTable, keep_extremes
+from marketplane.plans.checks import login_dates_reconcile
+from marketplane.sources.keyed import KeyedTable, add_up, keep_extremes
 from marketplane.streaming import incremental as inc
 from marketplane.streaming.streams import login_dates_stream
 
@@ -15,18 +17,41 @@ def test_keyed_merge_is_idempotent_and_order_free(spark, scratch):
     a = spark.createDataFrame([("ann", t0, None), (None, t0, t0)], schema)
     b = spark.createDataFrame([("ann", t0 - dt.timedelta(days=1), t0), ("bo", t0, None)], schema)
     merge = keep_extremes(["username"], ["first_login_ts"], ["last_login_ts"])
-    one = KeyedTable(spark, f"{scratch}/one", schema, ["username"])
-    assert one.merge(a, merge, "a") and one.merge(b, merge, "b")
-    assert not one.merge(b, merge, "b")
-    two = KeyedTable(spark, f"{scratch}/two", schema, ["username"])
-    two.merge(b, merge, "b")
-    two.merge(a, merge, "a")
+    one = KeyedTable(spark, f"{scratch}/one", schema, merge)
+    assert one.merge(a, "a") and one.merge(b, "b")
+    assert not one.merge(b, "b")
+    two = KeyedTable(spark, f"{scratch}/two", schema, merge)
+    two.merge(b, "b")
+    two.merge(a, "a")
     rows = lambda t: sorted((tuple(r) for r in t.read().collect()), key=str)
     assert rows(one) == rows(two)
     assert rows(one) == sorted(
         [("ann", t0 - dt.timedelta(days=1), t0), ("bo", t0, None), (None, t0, t0)], key=str
     )
     assert one.version() == 2
+    before = rows(one)
+    one.compact()
+    assert rows(one) == before and not one.merge(b, "b")
+    assert one.merge(spark.createDataFrame([("bo", t0, t0)], schema), "c")
+    assert ("bo", t0, t0) in rows(one) and len(rows(one)) == 3
+
+
+def test_a_merge_writes_only_its_own_rows(spark, scratch):
+    t0 = dt.datetime(2025, 1, 1)
+    table = KeyedTable(spark, f"{scratch}/counts", T.StructType.fromDDL("day timestamp_ntz, n bigint"), add_up(["day"], "n"))
+    table.merge(spark.createDataFrame([(t0 + dt.timedelta(days=i), 1) for i in range(50)], table.schema), "a")
+    table.merge(spark.createDataFrame([(t0, 2), (t0, 3)], table.schema), "b")
+    newest = table.batches().where("batch_id = 'b'").first()["location"]
+    assert spark.read.parquet(newest).count() == 1
+    assert table.read().where(F.col("day") == t0).first()["n"] == 6 and table.read().count() == 50
+
+
+def test_reconciling_login_dates_finds_a_changed_value(spark):
+    t0 = dt.datetime(2025, 1, 1)
+    merged = spark.createDataFrame([("ann", t0, t0), ("bo", t0, t0)], inc.LOGIN_DATES_SCHEMA)
+    rebuilt = spark.createDataFrame([("ann", t0, t0), ("bo", t0, t0 + dt.timedelta(days=1))], inc.LOGIN_DATES_SCHEMA)
+    got = {r["username"]: (r["status"], r["changed_columns"]) for r in login_dates_reconcile(merged, rebuilt).collect()}
+    assert got == {"ann": ("same", []), "bo": ("changed", ["last_login_ts"])}
 
 
 def test_device_load_appends_each_id_once(spark, scratch):
@@ -55,7 +80,7 @@ def _persons(spark):
 
 
 def test_stories_of_a_failed_attempt_are_merged_later(spark, scratch, monkeypatch):
-    table = KeyedTable(spark, f"{scratch}/dates", inc.LOGIN_DATES_SCHEMA, ["username"])
+    table = inc.login_dates_table(spark, f"{scratch}/dates")
     inc.merge_login_stories(_stories(spark, 3), _persons(spark), table, "r0")
 
     def fail(*args, **kwargs):
@@ -73,7 +98,7 @@ def test_stories_of_a_failed_attempt_are_merged_later(spark, scratch, monkeypatc
 
 
 def test_stream_with_a_new_checkpoint_keeps_new_rows(spark, scratch):
-    table = KeyedTable(spark, f"{scratch}/dates", inc.LOGIN_DATES_SCHEMA, ["username"])
+    table = inc.login_dates_table(spark, f"{scratch}/dates")
     for i in (1, 2):
         _stories(spark, i).write.parquet(f"{scratch}/in{i}")
         login_dates_stream(spark, f"{scratch}/in{i}", _persons(spark), table, f"{scratch}/checkpoint{i}")

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from marketplane.operators.chains import resolve_roots
 from marketplane.operators.joins import band_join, exists_flag, left_join_skipping_nulls
-from marketplane.operators.ranking import best_per_key, top_n
+from marketplane.operators.ranking import best_per_key, rank_within, top_n
 from marketplane.operators.sessions import sessionize
 
 
@@ -144,3 +144,12 @@ def test_check_table_counts(spark):
     assert status == {1: ("same", []), 2: ("changed", ["x"]), 3: ("only_old", []), 4: ("only_new", [])}
     same = reconcile(old, old, ["k"]).where(F.col("status") != "same")
     assert same.count() == 0
+
+
+def test_ranks_of_a_split_group_equal_one_plain_sort(spark):
+    rows = [(k, lead, n) for k in ("a", "b", None) for lead in (None, 1, 2) for n in range(4)]
+    df = spark.createDataFrame(rows, "k string, lead int, n int")
+    got = rank_within(df, ["k"], {"lead": F.desc_nulls_first("lead")}, [F.desc("n")]).collect()
+    for key in ("a", "b", None):
+        ranked = [(r.lead, r.n) for r in sorted((r for r in got if r.k == key), key=lambda r: r.row_rank)]
+        assert ranked == [(lead, n) for lead in (None, 2, 1) for n in (3, 2, 1, 0)]
