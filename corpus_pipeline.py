@@ -27,14 +27,19 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    return without(docs, near_duplicates(docs).where("not kept"))
+    """Keep one document of every group of near copies: the one with the smallest id, or any if none has an id."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select(*COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that consist of benchmark passages for a twentieth or more."""
-    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark", ["item_id", "text"]))
-    return without(docs, found.where("contaminated"))
+    rows = numbered(docs)
+    found = find_contamination(rows.select(F.col("row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark", ["item_id", "text"]))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("row")), "row", "left_anti").select(*COLUMNS)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,13 +52,14 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents the mix uses, with ``taken``: how many of their words it takes, repeats included."""
-    taken = mixing.mix_sources(docs).where("taken > 0").select("doc_id", "size", "source_size", "target", "taken")
-    return docs.select(*COLUMNS).join(taken.dropDuplicates(["doc_id"]), "doc_id")
+    rows = numbered(docs)
+    taken = mixing.mix_sources(rows, carried=["row"]).where("taken > 0").select("row", "size", "source_size", "target", "taken")
+    return rows.join(taken, "row").drop("row")
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    gone = dropped.select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.select(*COLUMNS).join(gone, F.col("doc_id").eqNullSafe(F.col("_gone")), "left_anti")
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a stored ``row`` number each, since ids can be null or repeated."""
+    return staged(docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id()), "corpus-rows")
 
 
 STAGES = [

@@ -72,15 +72,16 @@ def apportion(groups: DataFrame, keys: Sequence[str], target: str, block: int) -
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, repeats: float = 2.0,
-                block_words: int = 8, shard_words: int = 1_000_000, seed: int = 17) -> DataFrame:
+                block_words: int = 8, shard_words: int = 1_000_000, seed: int = 17, carried: Sequence[str] = ()) -> DataFrame:
     """One row per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``, all in words.
 
     ``taken`` counts the words the mix uses of the document, repeats included; it never exceeds ``repeats`` times the
     size.  A null or empty text has size 0 and gives nothing; documents without a source form a source of their own.
     Equal rows are documents of their own.  The result depends on the rows and the seed, not on their order.
+    Columns named in ``carried`` are returned as well; they order documents that are otherwise equal.
     """
     sizes = staged(
-        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")),
+        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *carried),
         "mix-sizes")
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, repeats)
     named = targets.select(F.col("source").alias("_source"), "source_size", "target")
@@ -95,7 +96,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     quotas = apportion(pools, ["source", "shard"], "goal", block_words).select(
         F.col("source").alias("_source"), F.col("shard").alias("_shard"), "pool",
         F.least(F.col("quota") * block_words, F.floor(F.col("pool") * F.lit(float(repeats)))).alias("words"))
-    in_order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size")
+    in_order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size", *carried)
     before = F.coalesce(F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     rest = F.pmod(F.col("words"), F.col("pool"))
     taken = F.floor(F.col("words") / F.col("pool")) * F.col("size") + F.greatest(
@@ -103,5 +104,5 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     return (
         dealt.withColumn("before", before)
         .join(quotas, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")), "left")
-        .select("doc_id", "source", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).cast("long").alias("taken"))
+        .select("doc_id", "source", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).cast("long").alias("taken"), *carried)
     )
