@@ -146,8 +146,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, id
     go to the smaller id.  With fewer than k other rows all are returned.  Vectors meet only vectors of the same
     length.  Every row is a row of its own, so a repeated row finds its copies.
     """
-    rows = staged(quantised(vectors, id_column, vector_column, scale), "vectors").select(
-        "vec_id", "values", F.size("values").alias("dims"), F.monotonically_increasing_id().alias("row"))
+    # Row numbers are stored, so that the index and the queries read the same ones however the files are split.
+    rows = staged(quantised(vectors, id_column, vector_column, scale).withColumn("row", F.monotonically_increasing_id()), "vectors").select(
+        "vec_id", "values", F.size("values").alias("dims"), "row")
     blocks = -(-rows.count() // block_rows) or 1
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)) + F.col("dims").cast("long") * blocks)
     index = staged(dealt.select("block", "row", "vec_id", "values").groupBy("block").applyInArrow(build_block, INDEX_SCHEMA), "slices")

@@ -47,6 +47,23 @@ def test_top_k_with_ties_and_unusable_rows(spark):
     assert topk.top_k(frame.limit(0), F.lit(True)).collect() == []
 
 
+def test_top_k_when_files_are_split_anew(spark):
+    draw = np.random.default_rng(1)
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(draw.normal(0, 0.2, (400, 8)).tolist())], "vec_id long, embedding array<double>").repartition(8)
+    found = topk.top_k(frame, F.col("vec_id") % 5 == 0, k=20)
+    # From here on, all files are read by one task.
+    changed = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1", "spark.sql.files.maxPartitionBytes": "1g"}
+    before = {key: spark.conf.get(key, None) for key in changed}
+    for key, value in changed.items():
+        spark.conf.set(key, value)
+    try:
+        got = found.collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert len(got) == 80 * 20 and not [r for r in got if r.query_id == r.vec_id]
+
+
 def test_blocks_of_broken_markup():
     page = "<p>a &amp; b<b> c<br>d<p>e<ul><li>f<li>g</ul><!-- <p>no</p> --><script>var t='</p>';</script>h <i>i</i>j < k<div title='a > b'>&eacute;&nbsp; l"
     assert [b.text for b in page_blocks(page)] == ["a & b c d", "e", "f", "g", "h ij < k", "é l"]
