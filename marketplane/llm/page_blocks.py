@@ -13,6 +13,16 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 # Elements whose content is never shown as text of the page.
 HIDDEN = frozenset("head script style noscript template iframe svg object textarea select".split())
+# Of these, the ones whose content is plain text up to the end tag; without one they reach to the end of the page.
+RAW = frozenset("script style iframe textarea".split())
+# What can stand in a head: anything else begins the body, as the tags between them may be left out.
+_HEAD = re.compile(
+    r"(?:\s+|<!--(?s:.*?)-->"
+    r"|<(title|script|style|noscript|template)(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>(?s:.*?)</\1(?=[\s/>])[^>]*>"
+    r"|</?(?:meta|link|base)(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^'\">])*+>)*+", re.I)
+_UNCLOSED_IN_HEAD = re.compile(r"<(?:title|script|style|noscript|template)(?=[\s/>])", re.I)
+# A slash at the end of an unquoted value belongs to the value.
+_VALUE_WITH_SLASH = re.compile(r"=\s*[^\s\"']*/\Z")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -79,9 +89,14 @@ def page_blocks(html: str) -> list[Block]:
             continue
         if name == "br":
             parts.append(" ")
+        if name == "svg" and found["attributes"].endswith("/") and not _VALUE_WITH_SLASH.search(found["attributes"]):
+            continue
+        if name == "head" and not _UNCLOSED_IN_HEAD.match(html, body := _HEAD.match(html, at).end()):
+            at = body
+            continue
         if name in HIDDEN:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>" + (r"|(?=<body[\s>])" if name == "head" else ""), re.I).search(html, at)
-            at = end.end() if end else len(html)
+            at = end.end() if end else len(html) if name in RAW else at
             continue
         if name in CLOSES_P:
             for i in range(len(stack) - 1, -1, -1):

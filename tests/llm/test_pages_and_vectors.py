@@ -67,6 +67,12 @@ def test_top_k_when_files_are_split_anew(spark):
 def test_blocks_of_broken_markup():
     page = "<p>a &amp; b<b> c<br>d<p>e<ul><li>f<li>g</ul><!-- <p>no</p> --><script>var t='</p>';</script>h <i>i</i>j < k<div title='a > b'>&eacute;&nbsp; l"
     assert [b.text for b in page_blocks(page)] == ["a & b c d", "e", "f", "g", "h ij < k", "é l"]
+    shown = lambda html: [b.text for b in page_blocks(html)]
+    assert shown('<p>a<svg class="x" /><p>b<svg><text>no</text></svg><p>c<svg x=y/>no</svg><p>d') == ["a", "b", "c", "d"]
+    assert shown("<head><meta name='a>b'><title>no</title><script>'<p>no'</script><p>a<p>b") == ["a", "b"]
+    assert shown("<head><title>no</title> a <p>b") == ["a", "b"]
+    assert shown("<head><title>no</head><body>a") == shown("<head><title>no</title></head>a") == ["a"]
+    assert shown("<p>a<object><p>b") == ["a", "b"]
     assert page_blocks("<style>x") == page_blocks("") == page_blocks("<p> </p>") == []
 
 
