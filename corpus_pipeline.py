@@ -27,9 +27,9 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group of near copies: the one with the smallest id, or any if none has an id."""
+    """Keep one document of every group of near copies (four fifths of their shingles in common): the one with the smallest id, or any if none has an id."""
     rows = numbered(docs)
-    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), percent=80).select(F.col("doc_id").alias("row"), "component_id")
     first = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first"))
     return rows.join(first.select("first.row"), "row", "left_semi").select(*COLUMNS)

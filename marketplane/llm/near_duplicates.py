@@ -21,7 +21,7 @@ from marketplane.llm.staging import staged
 
 WORDS = tx.word_table(b" \t\n\x0b\x0c\r")
 SHINGLE_WORDS = 5
-BANDS, BAND_REGISTERS = 24, 5
+BANDS, BAND_REGISTERS = 36, 5
 REGISTERS = BANDS * BAND_REGISTERS
 MANTISSA_BITS = 10
 EMPTY = 0xFFFF

@@ -29,6 +29,13 @@ def test_one_of_each_group_of_near_copies_stays(spark):
     assert pairs(corpus.drop_near_copies(spark, frame(spark, rows), "")) == sorted(want, key=str)
 
 
+def test_texts_with_four_fifths_in_common_are_near_copies(spark):
+    text = words(9, 104).split()
+    # Two changed words change 10 of 100 shingles: 90 of 110 are common.
+    other = [f"x{i}" if i in (30, 60) else w for i, w in enumerate(text)]
+    assert pairs(corpus.drop_near_copies(spark, frame(spark, [(1, " ".join(text)), (2, " ".join(other))]), "")) == [(1, " ".join(text))]
+
+
 def test_only_contaminated_rows_go(spark, scratch):
     bad, a, b, c = (words(i, 40) for i in range(4))
     spark.createDataFrame([(1, bad)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
