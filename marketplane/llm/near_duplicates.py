@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketplane.llm import text as tx
@@ -28,6 +28,8 @@ EMPTY = 0xFFFF
 # A pair at the threshold falls below the estimate's lower limit about once in 100,000 times.
 DEVIATIONS = 4.5
 FILTER_BITS = 1 << 22
+# Shingle sets of about this many bytes are compared with as many others by one task.
+PART_BYTES = 1 << 22
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -104,6 +106,31 @@ def may_link(a, b, size_a, size_b, threshold: float) -> np.ndarray:
     return near & (differ <= most) & (guess >= threshold - DEVIATIONS * spread)
 
 
+def in_parts(rows: DataFrame, group: str, share: Column, *more: Column) -> DataFrame:
+    """Deal groups of ``node`` rows into parts in which every row that isn't ``linked`` meets all others of its group.
+
+    ``share`` is how much of a part a row may fill; a part holds about two such fillings, however large its group is.
+    Groups without open rows are left out.  The columns ``more``, aggregated per group, are added with ``part``.
+    """
+    counts = staged(rows.groupBy(group).agg(
+        F.ceil(F.sum(share)).alias("wide"), F.ceil(F.sum(F.when(~F.col("linked"), share))).alias("high"), *more).where("high > 0"), "parts")
+    column, line = F.pmod(F.xxhash64("node", F.lit(1)), F.col("wide")), F.pmod(F.xxhash64("node", F.lit(2)), F.col("high"))
+    down = F.transform(F.sequence(F.lit(0).cast("long"), F.col("high") - 1), lambda i: F.xxhash64(group, i, column))
+    across = F.transform(F.sequence(F.lit(0).cast("long"), F.col("wide") - 1), lambda i: F.xxhash64(group, line, i))
+    return rows.join(counts, group).withColumn("part", F.explode(F.when(F.col("linked"), down).otherwise(F.array_union(down, across))))
+
+
+def _near_hub(threshold: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            own, hub = (np.frombuffer(b"".join(batch[x].to_pylist()), np.uint16).reshape(-1, REGISTERS) for x in ("registers", "hub_registers"))
+            linked = may_link(own, hub, batch["n_shingles"].to_numpy(), batch["hub_shingles"].to_numpy(), threshold)
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["node"], batch["hub"], pa.array(linked)], ["key", "node", "hub", "linked"])
+    return run
+
+
 def _candidate_links(threshold: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, "key"):
@@ -176,31 +203,28 @@ def _against_hub(percent: int):
 
 def _exact_links(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, "cluster"):
-            nodes, clusters = table["node"].to_numpy(), table["cluster"].to_numpy()
-            linked, sets = table["linked"].to_pylist(), table["shingles"].to_pylist()
-            out_nodes, labels = [], []
+        for table, starts in whole_groups(batches, "part"):
+            nodes, clusters, linked = (table[x].to_numpy() for x in ("node", "cluster", "linked"))
+            sets, found = table["shingles"].to_pylist(), []
             for a, b in zip(starts, np.append(starts[1:], len(nodes))):
-                own = {i: np.frombuffer(sets[i], np.uint64) for i in range(a, b)}
-                frontier, label = [i for i in range(a, b) if linked[i]], clusters[a]
-                rest = [i for i in range(a, b) if not linked[i]]
-                while rest:
-                    if not frontier:
-                        frontier = [rest.pop(0)]
-                        label = nodes[frontier[0]]
-                        out_nodes.append(label)
-                        labels.append(label)
-                    x, far = own[frontier.pop()], []
-                    for i in rest:
-                        both, union = _similarity(x, own[i])
-                        if 100 * both >= percent * union:
-                            frontier.append(i)
-                            out_nodes.append(nodes[i])
-                            labels.append(label)
-                        else:
-                            far.append(i)
-                    rest = far
-            yield pa.RecordBatch.from_arrays([pa.array(out_nodes, pa.int64()), pa.array(labels, pa.int64())], ["node", "label"])
+                own = [np.frombuffer(x, np.uint64) for x in sets[a:b]]
+                sizes = np.array([len(x) for x in own])
+                ends = np.cumsum(sizes)
+                known, codes = np.unique(np.concatenate(own), return_inverse=True)
+                # Documents linked to the hub are connected already and go by its name.
+                names = np.where(linked[a:b], clusters[a], nodes[a:b])
+                root = np.where(linked[a:b], np.argmax(linked[a:b]), np.arange(b - a))
+                for x in np.flatnonzero(~linked[a:b]):
+                    if (root == root[0]).all():
+                        break
+                    mine = np.zeros(len(known), bool)
+                    mine[codes[ends[x] - sizes[x] : ends[x]]] = True
+                    both = np.add.reduceat(mine[codes], ends - sizes, dtype=np.int64)
+                    for other in np.unique(root[100 * both >= percent * (sizes + sizes[x] - both)]):
+                        if other != root[x]:
+                            found.append((names[x], names[other]))
+                            root[root == other] = root[x]
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
     return run
 
 
@@ -212,7 +236,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85, group_limit: int = 5000)
     without words, or null, has no shingles and links with nothing.  A document without an id is compared with nothing
     and kept, its component is null.  Of rows that repeat an id, all carry the same component if their texts link.
 
-    Bands with more than ``group_limit`` documents are split by a second band before documents are compared.
+    Of groups with more than ``group_limit`` documents, all meet one hub first; those it doesn't settle are compared with
+    the others in parts of about that size.
     """
     threshold = percent / 100
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -221,13 +246,22 @@ def near_duplicates(docs: DataFrame, percent: int = 85, group_limit: int = 5000)
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"))
     bands = staged(sets.select("node", "registers").mapInArrow(_bands, "key long, node long"), "bands")
     met = staged(_shared(bands), "band-groups")
-    other = bands.select("node", F.col("key").alias("second"))
-    split = met.where(F.col("n") > group_limit).join(other, "node").where("key != second").select(F.xxhash64("key", "second").alias("key"), "node")
-    pairs = met.where(F.col("n") <= group_limit).select("key", "node").union(_shared(split).select("key", "node"))
+    signatures = sets.select("node", "n_shingles", "registers")
+    pairs, stars = met.where(F.col("n") <= group_limit).select("key", "node"), None
+    large = met.where(F.col("n") > group_limit).select("key", "node")
+    if not large.isEmpty():
+        hubs = staged(large.groupBy("key").agg(F.min("node").alias("hub")).join(
+            signatures.toDF("hub", "hub_shingles", "hub_registers"), "hub"), "group-hubs")
+        stars = staged(large.join(signatures, "node").join(hubs, "key").select(
+            "key", "node", "n_shingles", "registers", "hub", "hub_shingles", "hub_registers").mapInArrow(
+                _near_hub(threshold), "key long, node long, hub long, linked boolean"), "group-stars")
+        pairs = pairs.union(in_parts(stars, "key", F.lit(1 / group_limit)).select("part", "node"))
     links = (
-        pairs.join(sets.select("node", "n_shingles", "registers"), "node").repartition("key").sortWithinPartitions("key", "node")
-        .mapInArrow(_candidate_links(threshold), "a long, b long").distinct()
+        pairs.join(signatures, "node").repartition("key").sortWithinPartitions("key", "node")
+        .mapInArrow(_candidate_links(threshold), "a long, b long")
     )
+    if stars is not None:
+        links = links.union(stars.where("linked and node != hub").select("node", "hub"))
     clusters = connected_components(links).withColumnRenamed("component", "cluster")
 
     # Full sets are needed of one document per clustered set only; a filter of fixed size spares the others the work.
@@ -244,12 +278,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, group_limit: int = 5000)
     hubs = staged(members.where("node = cluster").select("cluster", F.col("shingles").alias("hub_shingles")).dropDuplicates(["cluster"]), "hubs")
     judged = staged(members.join(hubs, "cluster").select("cluster", "node", "shingles", "hub_shingles").mapInArrow(
         _against_hub(percent), "cluster long, node long, shingles binary, linked boolean, distance double"), "hub-links")
-    open_from = judged.where("not linked").groupBy("cluster").agg((F.min("distance") - (1 - threshold) - 1e-9).alias("near"))
-    rest = (
-        judged.join(open_from, "cluster").where("distance >= near").select("cluster", "node", "shingles", "linked")
-        .repartition("cluster").sortWithinPartitions("cluster", "node").mapInArrow(_exact_links(percent), "node long, label long")
-    )
-    labels = judged.where("linked").select("node", F.col("cluster").alias("label")).union(rest).distinct()
+    # What the hub leaves open is compared in parts, so that no task holds a whole cluster.
+    near = (F.min(F.when(~F.col("linked"), F.col("distance"))) - (1 - threshold) - 1e-9).alias("near")
+    share = F.greatest(F.lit(1 / group_limit), F.octet_length("shingles") / PART_BYTES)
+    joined = connected_components(
+        in_parts(judged, "cluster", share, near).where("distance >= near").select("part", "cluster", "node", "shingles", "linked")
+        .repartition("part").sortWithinPartitions("part", "node").mapInArrow(_exact_links(percent), "a long, b long"))
+    # A hub is the smallest node of its cluster, so it names what is joined to it.
+    labels = judged.where("linked").select("node", F.col("cluster").alias("label")).union(joined).distinct()
     labelled = sets.select("node", "first_id").join(labels, "node")
     smallest = labelled.groupBy("label").agg(F.min("first_id").alias("smallest"))
     component = staged(labelled.join(smallest, "label").select("node", "smallest").union(

@@ -40,6 +40,32 @@ def test_near_duplicates(docs, texts, limit):
     assert got == brute.components(texts, 85)
 
 
+def test_no_part_holds_a_large_group(spark):
+    rows = spark.range(3000).select(F.lit(1).alias("key"), F.col("id").alias("node"), (F.col("id") % 100 > 0).alias("linked"))
+    met, parts = set(), {}
+    for r in near_duplicates.in_parts(rows, "key", F.lit(1 / 100)).collect():
+        parts.setdefault(r.part, []).append(r.node)
+    for nodes in parts.values():
+        met |= {(a, b) for a in nodes if a % 100 == 0 for b in nodes}
+    assert max(map(len, parts.values())) < 300 and len(met) == 30 * 3000
+
+
+def test_large_group_with_members_beyond_the_hubs_reach(spark):
+    draw = random.Random(8)
+    base = words(draw, 200).split()
+    # Chains of texts that each change a few more words than the one before.
+    texts = {}
+    for chain in range(6):
+        text = list(base)
+        for step in range(12):
+            text[10 * step + chain] = f"c{chain}"
+            texts[len(texts)] = " ".join(text)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, 96, group_limit=10).collect()}
+    want = brute.components(texts, 96)
+    assert got == want and len({component for _, component in want.values()}) > 1
+
+
 def test_near_duplicates_of_odd_rows(spark, docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).collect() == []
     odd = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (4, "a b c d e f")], "doc_id long, text string")
