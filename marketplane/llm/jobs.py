@@ -8,8 +8,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketplane.llm import contamination, labelled_pages, main_text, mixing, near_duplicates, personal_data, quality, repeats, tokens, topk, urls
-from marketplane.session import prepare
+from marketplane.llm import (
+    alignment, contamination, labelled_pages, main_text, mixing, near_duplicates, personal_data, quality, repeats, token_files, tokens, topk, urls,
+)
+from marketplane.session import prepare, run_dir
 from marketplane.sources.catalog import read_table
 
 URL_RULES = [("net", "/", urls.BLOCK), ("example.net", "/en/", urls.ALLOW), ("example.com", "/de/", urls.BLOCK), ("org", "/fr/", urls.ALLOW)]
@@ -98,3 +100,27 @@ def redacted_token_counts(spark: SparkSession, root: str, vocabulary: str | None
     edits = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["kind"]).alias("text")))
     return tokens.recount_tokens(found.withColumn("edits", edits), ranks).select(
         "doc_id", F.col("n_tokens_before").alias("n_tokens"), F.col("n_tokens").alias("n_tokens_redacted"), "n_encoded")
+
+
+def _vocabulary(folder: str | None, name: str) -> Path:
+    return Path(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def tokenizer_alignment(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary correspond in every document.
+
+    ``folder`` holds ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``; by default it is the one named by ``TOKENIZER_DIR``.
+    """
+    docs = read_table(prepare(spark), root, "documents", ["doc_id", "text"])
+    return alignment.align_vocabularies(
+        docs, _vocabulary(folder, "byte_bpe_50k.json").read_text(), _vocabulary(folder, "piece_bpe_32k.model").read_bytes())
+
+
+def stored_tokens(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write all documents as token files under the shared folder and return each one's place, length and checksum in them.
+
+    ``folder`` holds ``word_bpe_49k.json``; by default it is the one named by ``TOKENIZER_DIR``.  Id 2 ends each document.
+    """
+    docs, path = read_table(prepare(spark), root, "documents", ["doc_id", "text"]), run_dir(spark, "token-files")
+    token_files.write_token_files(docs, _vocabulary(folder, "word_bpe_49k.json").read_text(), path, end=2)
+    return token_files.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
