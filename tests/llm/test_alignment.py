@@ -19,7 +19,7 @@ def plain_groups(text):
     a, b = alignment.byte_level(TOKENIZER), alignment.pieces(MODEL)
     sides = []
     for side in (a, b):
-        ids, at, out = side.encode(text or ""), 0, []
+        ids, at, out = side.encode([" " + (text or "")])[0], 0, []
         for i in ids:
             at += len(side.tokens[i])
             out.append((at, i))
@@ -50,25 +50,25 @@ def rows():
     draw = random.Random(5)
     words = "The cat's 12345 Überraschung naïve 日本語の文 emoji🙂 <|endoftext|> <s> http://a.b/c?d=e antidisestablishmentarianism 3.14 x".split()
     texts = [" ".join(draw.choice(words) for _ in range(n)) for n in (1, 2, 9, 30, 400)]
-    texts += [None, "", " ", "  two  spaces ", "tab\tand\nline", "a▁b", "ﬁ ligature", " ", "=" * 300, "ab" * 5000, "-=" * 40 + " end", "\x00"]
+    texts += [None, "", " ", "  two  spaces ", "tab\tand\nline", "a▁b", "ﬁ ligature", " ", "=" * 300, "ab" * 5000, "-=" * 40 + " end", "\x00", "a\n  b \t c\x1c d\xa0 e \n", "was.\nThe  end.\n "]
     return [(k, texts[k % len(texts)]) for k in range(60)] + [(None, "no id"), (3, "again"), (3, "again")]
 
 
-@pytest.mark.parametrize("links, wide", [(1 << 20, 4096), (10, 1)])
-def test_alignment(spark, monkeypatch, rows, links, wide):
+@pytest.mark.parametrize("size, wide", [(1 << 23, 4096), (10, 1)])
+def test_alignment(spark, monkeypatch, rows, size, wide):
     monkeypatch.setattr(alignment, "WIDE", wide)
     docs = spark.createDataFrame([(i, t, 1, b"k", 2) for i, t in rows], "doc_id long, text string, copies long, key binary, n_a long")
-    got = alignment.align_vocabularies(docs, TOKENIZER, MODEL, links).collect()
+    got = alignment.align_vocabularies(docs, TOKENIZER, MODEL, size).collect()
     assert sorted(map(tuple, got), key=repr) == plain_alignment(rows)
 
 
 def test_wide_groups_count_like_narrow_ones(monkeypatch, rows):
     sides = alignment.byte_level(TOKENIZER), alignment.pieces(MODEL)
-    texts = [t for _, t in rows if t]
-    _, *narrow = alignment.align_texts(texts, *sides)
+    texts = [" " + t for _, t in rows if t]
+    narrow = alignment.align_words(texts, *sides)
     monkeypatch.setattr(alignment, "WIDE", 0)
-    _, *wide = alignment.align_texts(texts, *sides)
-    assert all((x == y).all() for x, y in zip(narrow, wide))
+    wide = alignment.align_words(texts, *sides)
+    assert all((getattr(narrow, name) == getattr(wide, name)).all() for name in ("first", "pair", "times"))
 
 
 def test_no_documents(spark):
