@@ -9,21 +9,23 @@ them by number, so the corpus-wide counts are looked up once per pair and block
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sized
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from marketplane.llm.staging import staged
+from marketplane.llm.words import Numbers, spread
 from marketplane.operators.joins import left_join_skipping_nulls
 
 # An id pair is the first vocabulary's id times PAIR plus the second's.
@@ -32,6 +34,10 @@ PAIR = 1 << 20
 WIDE = 4096
 # Characters of words aligned at a time.
 STRETCH = 1 << 19
+# How byte-level vocabularies split text before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Texts from this length on are left to the encoder that takes runs of any length.
+SHORT = 10_000
 # Where words are cut: before a space that follows anything but white space, and isn't all that is left.
 CUT = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
 
@@ -69,10 +75,17 @@ def byte_level(tokenizer: str) -> Vocabulary:
     """From a byte-level tokenizer's JSON; the strings of special tokens are ordinary text."""
     # Every Spark task has one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    made, letters = Tokenizer.from_str(tokenizer), byte_of_letter()
+    made, letters, model = Tokenizer.from_str(tokenizer), byte_of_letter(), json.loads(tokenizer)
     made.encode_special_tokens = True
     tokens = [bytes(letters[c] for c in made.id_to_token(i) or "") for i in range(made.get_vocab_size())]
-    return Vocabulary.of(lambda texts: [e.ids for e in made.encode_batch_fast(texts, add_special_tokens=False)], tokens, "|")
+    slow = lambda text: made.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    special = {t["id"] for t in model["added_tokens"]}
+    # Ids that follow the order of the merges serve as ranks, which is several times as fast for short texts.
+    merged = [model["model"]["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["model"]["merges"]]
+    if merged != sorted(merged):
+        return Vocabulary.of(lambda texts: list(map(slow, texts)), tokens, "|")
+    fast = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens) if i not in special}, special_tokens={})
+    return Vocabulary.of(lambda texts: [fast.encode_ordinary(t) if len(t) < SHORT else slow(t) for t in texts], tokens, "|")
 
 
 @lru_cache(maxsize=1)
@@ -104,11 +117,12 @@ class Links:
 
 def align_words(words: list[str], a: Vocabulary, b: Vocabulary) -> Links:
     """Link the tokens of every word; a word that one of the vocabularies doesn't reproduce is not ``sound`` and has none."""
-    both, sound = list(zip(a.encode(words), b.encode(words))), np.ones(len(words), bool)
-    for k, word in enumerate(words):
-        if any(b"".join([side.tokens[i] for i in ids]) != word.encode() for side, ids in zip((a, b), both[k])):
-            both[k], sound[k] = ([], []), False
-    lists_a, lists_b = [i for i, _ in both], [i for _, i in both]
+    lists_a, lists_b, sound = a.encode(words), b.encode(words), np.ones(len(words), bool)
+    read = lambda side, lists: b"".join([side.tokens[i] for ids in lists for i in ids])
+    if not read(a, lists_a) == read(b, lists_b) == "".join(words).encode():
+        for k, word in enumerate(words):
+            if not read(a, lists_a[k : k + 1]) == read(b, lists_b[k : k + 1]) == word.encode():
+                lists_a[k], lists_b[k], sound[k] = [], [], False
     ids_a, ids_b = (np.array([i for ids in lists for i in ids], np.int64) for lists in (lists_a, lists_b))
     last_a, last_b = _ends(lists_a), _ends(lists_b)
     # All words form one run of bytes here: every word ends at a common end, so no group reaches into the next word.
@@ -163,11 +177,9 @@ def _stretches(words: Iterable[str]) -> Iterator[list[str]]:
         yield some
 
 
-def _spread(first: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places ``first[k]`` up to ``first[k + 1]`` for every ``k`` in ``of``, and which entry of ``of`` each stands for."""
-    n = np.diff(first)[of]
-    entry = np.repeat(np.arange(len(of)), n)
-    return np.arange(len(entry)) + np.repeat(first[of] - np.cumsum(n) + n, n), entry
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]]
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -191,9 +203,9 @@ def _block(keys: list[bytes], copies: list[int], texts: list[np.ndarray], words:
 
     pairs, link = np.unique(pair, return_inverse=True)
     # Count a pair once per text, however many of the text's words link it.
-    text, own = np.divmod(np.unique(np.repeat(np.arange(len(texts)), np.diff(bounds)) * len(sound) + word), len(sound))
-    place, entry = _spread(first, own)
-    text, linked = np.divmod(np.unique(text[entry] * max(len(pairs), 1) + link[place]), max(len(pairs), 1))
+    text, own = np.divmod(_distinct(np.repeat(np.arange(len(texts)), np.diff(bounds)) * len(sound) + word), len(sound))
+    place, entry = spread(first, own)
+    text, linked = np.divmod(_distinct(text[entry] * max(len(pairs), 1) + link[place]), max(len(pairs), 1))
     weights = np.zeros(len(pairs), np.int64)
     np.add.at(weights, linked, np.array(copies, np.int64)[text])
     return pa.RecordBatch.from_pydict({
@@ -208,20 +220,18 @@ def _blocks(texts: DataFrame, tokenizer: str, model: bytes, block_size: int) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = byte_level(tokenizer), pieces(model)
         whole = a.joins_words() or b.joins_words()
-        keys, copies, held, size, number = [], [], [], 0, defaultdict()
+        keys, copies, held, size, number = [], [], [], 0, Numbers()
         for batch in batches:
             for key, text, n in zip(batch["key"], batch["text"], batch["copies"]):
                 text = " " + text.as_py()
                 words = [text] if whole else CUT.split(text)
-                # New words get the next number.
-                number.default_factory = number.__len__
                 keys.append(key.as_py())
                 copies.append(n.as_py())
                 held.append(np.fromiter(map(number.__getitem__, words), np.int64, len(words)))
                 size += len(text)
                 if size >= block_size:
                     yield _block(keys, copies, held, number, a, b)
-                    keys, copies, held, size, number = [], [], [], 0, defaultdict()
+                    keys, copies, held, size, number = [], [], [], 0, Numbers()
         if keys:
             yield _block(keys, copies, held, number, a, b)
 
@@ -249,7 +259,7 @@ def _measured(blocks: DataFrame) -> DataFrame:
         run, f"key binary, copies long, {MEASURES}, count_sum long, n_best long")
 
 
-def align_vocabularies(docs: DataFrame, tokenizer: str, model: bytes, block_size: int = 1 << 23) -> DataFrame:
+def align_vocabularies(docs: DataFrame, tokenizer: str, model: bytes, block_size: int = 1 << 22) -> DataFrame:
     """Per document: tokens of both vocabularies, groups, links, and how common its links are in the corpus.
 
     ``tokenizer`` is the content of a byte-level tokenizer's JSON file and ``model`` that of a SentencePiece model.

@@ -19,18 +19,25 @@ from tokenizers import Tokenizer
 from marketplane.llm.ordering import with_start
 from marketplane.llm.staging import staged
 from marketplane.llm.wavelet import Plane, WaveletMatrix
+from marketplane.llm.words import WordEncoder
 
+# Characters of text encoded at a time.
+STRETCH = 1 << 20
 # Part and number give a shard's place in the order of documents.
 SHARD = "part int, number int, size long, doc_ids array<{id}>, ends array<long>, planes array<struct<zeros:long,bits:binary,ones:binary>>"
 
 
-@lru_cache(maxsize=2)
-def encoder(tokenizer: str) -> tuple[Callable[[str], list[int]], int]:
-    """The function that encodes a text without added tokens, and the size of the vocabulary, from a tokenizer's JSON."""
+@lru_cache(maxsize=1)
+def encoder(tokenizer: str) -> tuple[Callable[[list[str]], list[np.ndarray]], int]:
+    """The function that encodes texts without added tokens, and the size of the vocabulary, from a tokenizer's JSON."""
     # Every Spark task has one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     made = Tokenizer.from_str(tokenizer)
-    return lambda text: made.encode_batch_fast([text], add_special_tokens=False)[0].ids, made.get_vocab_size()
+    encode = lambda texts: [e.ids for e in made.encode_batch_fast(texts, add_special_tokens=False)]
+    if encode([" "])[0]:
+        # Spaces count, so words can't be encoded on their own.
+        return lambda texts: [np.array(ids, np.uint32) for ids in encode(texts)], made.get_vocab_size()
+    return WordEncoder(encode), made.get_vocab_size()
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end: int, shard_tokens: int = 1 << 22) -> None:
@@ -48,11 +55,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end: int, shar
         encode, n_ids = encoder(tokenizer)
         depth = max(n_ids - 1, end, 1).bit_length()
         doc_ids, ids, size, number = [], [], 0, 0
-        for batch in batches:
-            kind = batch.schema.field("doc_id").type
-            for part, doc_id, text in zip(batch["part"], batch["doc_id"], batch["text"]):
-                doc_ids.append(doc_id.as_py())
-                ids.append(np.array([*encode(text.as_py()), end], np.uint32))
+        for part, kind, names, texts in _some(batches):
+            for doc_id, own in zip(names, encode(texts)):
+                doc_ids.append(doc_id)
+                ids.append(np.append(own, np.uint32(end)))
                 size += len(ids[-1])
                 if size >= shard_tokens:
                     yield _shard(part, number, kind, doc_ids, ids, depth)
@@ -64,11 +70,27 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, end: int, shar
     shards.write.option("maxRecordsPerFile", 1).option("compression", "zstd").parquet(path)
 
 
-def _shard(part: pa.Scalar, number: int, kind: pa.DataType, doc_ids: list, ids: list[np.ndarray], depth: int) -> pa.RecordBatch:
+def _some(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.DataType, list, list[str]]]:
+    """Part, type of ids, ids and texts of some documents, about as much text at a time as ``STRETCH`` says."""
+    part, kind, names, texts, size = 0, pa.null(), [], [], 0
+    for batch in batches:
+        kind = batch.schema.field("doc_id").type
+        for part, doc_id, text in zip(batch["part"].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
+            names.append(doc_id)
+            texts.append(text.as_py())
+            size += len(texts[-1])
+            if size >= STRETCH:
+                yield part, kind, names, texts
+                names, texts, size = [], [], 0
+    if names:
+        yield part, kind, names, texts
+
+
+def _shard(part: int, number: int, kind: pa.DataType, doc_ids: list, ids: list[np.ndarray], depth: int) -> pa.RecordBatch:
     matrix = WaveletMatrix.of(np.concatenate(ids), depth)
     planes = [{"zeros": p.zeros, "bits": p.bits.tobytes(), "ones": p.ones.tobytes()} for p in matrix.planes]
     return pa.RecordBatch.from_pydict({
-        "part": pa.array([part.as_py()], pa.int32()), "number": pa.array([number], pa.int32()), "size": pa.array([matrix.size], pa.int64()),
+        "part": pa.array([part], pa.int32()), "number": pa.array([number], pa.int32()), "size": pa.array([matrix.size], pa.int64()),
         "doc_ids": pa.array([doc_ids], pa.list_(kind)), "ends": pa.array([np.cumsum([len(i) for i in ids])], pa.list_(pa.int64())),
         "planes": pa.array([planes], pa.list_(pa.struct([("zeros", pa.int64()), ("bits", pa.binary()), ("ones", pa.binary())])))})
 

@@ -54,7 +54,7 @@ def rows():
     return [(k, texts[k % len(texts)]) for k in range(60)] + [(None, "no id"), (3, "again"), (3, "again")]
 
 
-@pytest.mark.parametrize("size, wide", [(1 << 23, 4096), (10, 1)])
+@pytest.mark.parametrize("size, wide", [(1 << 22, 4096), (10, 1)])
 def test_alignment(spark, monkeypatch, rows, size, wide):
     monkeypatch.setattr(alignment, "WIDE", wide)
     docs = spark.createDataFrame([(i, t, 1, b"k", 2) for i, t in rows], "doc_id long, text string, copies long, key binary, n_a long")
@@ -71,5 +71,13 @@ def test_wide_groups_count_like_narrow_ones(monkeypatch, rows):
     assert all((getattr(narrow, name) == getattr(wide, name)).all() for name in ("first", "pair", "times"))
 
 
+def test_long_words_are_encoded_like_short_ones(monkeypatch):
+    side, draw = alignment.byte_level(TOKENIZER), random.Random(3)
+    texts = [" " + "".join(draw.choice("abc,. \t\n1") for _ in range(n)) for n in range(200)]
+    fast = side.encode(texts)
+    monkeypatch.setattr(alignment, "SHORT", 0)
+    assert side.encode(texts) == fast
+
+
 def test_no_documents(spark):
     assert alignment.align_vocabularies(spark.createDataFrame([], "doc_id long, text string"), TOKENIZER, MODEL).count() == 0

@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from marketplane.llm import token_files
 from marketplane.llm.wavelet import WaveletMatrix
+from marketplane.llm.words import WordEncoder
 
 VOCABULARY = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -57,6 +58,16 @@ def test_round_trip_and_lookups(spark, scratch, rows, shard_tokens):
     assert counts == {w: sum(own.count(w) for _, own in expected) for w in wanted}
 
 
+def test_words_are_encoded_like_whole_texts():
+    tokenizer, draw = Tokenizer.from_file(str(VOCABULARY)), random.Random(4)
+    encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    # Two words are remembered at most, and odd white space and marks stand next to spaces.
+    own = WordEncoder(encode, remembered=2)
+    for n in range(100):
+        texts = ["".join(draw.choice(["The", "don't", " ", " ", "\n", "\x1c", "\xa0", "\u0301", "Σ", "İ", "12", "?!"]) for _ in range(n)) for _ in range(3)]
+        assert [i.tolist() for i in own(texts)] == encode(texts)
+
+
 def test_no_documents(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_token_files(docs, VOCABULARY.read_text(), scratch + "/none", end=2)
