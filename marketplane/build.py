@@ -63,6 +63,9 @@ REPORTS = {
     "ghost_post_quarantine": _from_raw(jobs.ghost_post_quarantine),
     "offer_terms_quarantine": _from_raw(jobs.offer_terms_quarantine),
     "table_checks": _from_raw(jobs.table_checks),
+    "companies_copy": _from_raw(jobs.companies_copy),
+    "offer_state_history": _from_raw(jobs.offer_state_history),
+    "client_monthly_statements": _from_raw(jobs.client_monthly_statements),
 }
 
 STAGING_TABLES = list(_staging())
@@ -124,7 +127,7 @@ def build_staging(
 
 
 def build_reports(spark: SparkSession, root: str, out_root: str, build_id: str | None = None) -> DataFrame:
-    """Write the de-duplicated ledger, the quarantined rows and the table checks, like ``build_staging``."""
+    """Write the de-duplicated ledger, the quarantined rows, the table checks, the companies, and offer and client histories, like ``build_staging``."""
     return _build(spark, root, out_root, REPORTS, build_id)
 
 

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from marketplane.plans import activity as act
 from marketplane.plans import billing as bill
 from marketplane.plans import client_quality as cq
+from marketplane.plans import clients as cli
 from marketplane.plans import devices as dev
 from marketplane.plans import directory as dirs
 from marketplane.plans import hiring as hire
-from marketplane.session import prepare, shared_dir
+from marketplane.plans import offer_states as states
+from marketplane.plans import risk
+from marketplane.session import prepare, shared_dir, staged
 from marketplane.sources.catalog import Tables
 
 
@@ -55,6 +58,54 @@ def segment_band_assignment(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def client_quality_backtest(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return cq.client_quality_backtest(
+        t("quality_scores", "source", "opening", "employer", "pred_label", "opening_uid", "dollar_amount"),
+        t("openings", "uid", "company_uid", "created_ts", "is_premium"),
+        t("orgs", "uid", "legacy_ref", "type", "legacy_type"),
+        cq.quality_segments(spark),
+        t("client_spend", "opening_uid", "spend_12m"),
+    )
+
+
+# --- clients --------------------------------------------------------------------------------------------------------
+
+def client_monthly_statements(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return cli.client_monthly_statements(
+        t("ledger", "entry_id", "related_assignment", "type", "accounting_subtype", "amount", "date_created"),
+        t("contracts", "id", "terms_ids", "opening_uid"),
+        t("openings", "uid", "company_uid"),
+    )
+
+
+def client_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return cli.client_retention_cohorts(_tables(spark, root)("openings", "company_uid", "created_ts"))
+
+
+# --- shared and stolen accounts -------------------------------------------------------------------------------------
+
+def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return risk.linked_accounts(t("persons", "uid", "legacy_id", "email", "legacy_user_id"), t("login_events", "user_id", "success", "client_ip"))
+
+
+def country_switch_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return risk.country_switch_alerts(_tables(spark, root)("device_events", "username", "ts", "realipaddress_loc_countrycode"))
+
+
+# --- states of offers -----------------------------------------------------------------------------------------------
+
+def offer_state_history(spark: SparkSession, root: str) -> DataFrame:
+    return states.offer_state_history(_tables(spark, root)("offer_events", "offer_instance_id", "state", "event_ts"))
+
+
+def offer_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Reads the history twice, so it is written first."""
+    return states.offer_backlog_daily(staged(offer_state_history(spark, root), "offer-states"))
+
+
 # --- activity -------------------------------------------------------------------------------------------------------
 
 STORY_COLUMNS = ("story_id", "user_id", "request_id", "request_id1", "template_id", "success", "created_ts")
@@ -181,6 +232,11 @@ def stage_orgs_copy(spark: SparkSession, root: str) -> DataFrame:
     return dirs.stage_orgs_copy(_tables(spark, root)("orgs"))
 
 
+def companies_copy(spark: SparkSession, root: str) -> DataFrame:
+    """The legacy companies table as it is, all columns."""
+    return _tables(spark, root)("companies")
+
+
 def _org_directory(t: Tables) -> DataFrame:
     return dirs.org_directory(
         t("orgs"),

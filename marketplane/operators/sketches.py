@@ -16,5 +16,6 @@ def approx_distinct_by(df: DataFrame, keys: Sequence[str], value: Column, name:
     have about the given standard error.  A group with only NULL values counts 0.
     """
     precision = min(max(math.ceil(2 * math.log2(1.04 / relative_error)), 4), 21)
-    sketch = F.hll_sketch_agg(value, F.lit(precision))
+    # Sketches skip empty text, so every value gets a letter in front.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("v"), value.cast("string")), F.lit(precision))
     return df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).alias(name))

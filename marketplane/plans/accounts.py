@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from marketplane.functions.columns import parse_id
 from marketplane.operators.joins import exists_flag
-from marketplane.operators.ranking import best_per_key
+from marketplane.operators.ranking import best_per_key, rank_within
 from marketplane.operators.reshape import unpivot_grains
+from marketplane.session import staged
 
 # Plan that is a pack of bids, not a membership.
 NON_MEMBERSHIP_PLAN = "Connects"
@@ -75,29 +76,27 @@ def entity_subtype():
 
 
 def entity_owners(owners: DataFrame, entities: DataFrame) -> DataFrame:
-    """Each owner row with its entity's cost center, subtype and whether it is the owner's current entity.
+    """Each owner row with its entity's cost center and subtype, its two ranks, and whether it is the owner's current entity.
 
-    Freelancer entities are ranked per (person, subtype), clients and agencies per organisation: never
-    removed first, then latest removal, then highest owner row id.  The winners are found with grouped
-    top-1 selections (limited on the map side, so one very large organisation costs one row per task) and
-    flagged back on the owner row id.
+    ``rn_fl`` ranks the rows of a person and subtype, ``rn_team`` those of an organisation: never removed first, then
+    latest removal, then highest owner row id.  The first decides for freelancers, the second for clients and agencies.
     """
     e = entities.select(
         F.col("ae_uid").alias("__ae"), "ae_type", "ae_cost_center", "ae_developer_rid", "ae_root_team_rid"
     )
     j = owners.join(e, owners["aeo_ace_rid"] == e["__ae"], "left").withColumn("accounting_entity_subtype", entity_subtype())
-    order = [F.coalesce(F.col("aeo_removed_ts"), F.lit(NEVER_REMOVED).cast("timestamp_ntz")).desc(), F.col("aeo_rid").desc()]
-    fl = best_per_key(j.select("aeo_rid", "aeo_person_uid", "accounting_entity_subtype", "aeo_removed_ts"), ["aeo_person_uid", "accounting_entity_subtype"], order)
-    team = best_per_key(j.select("aeo_rid", "aeo_org_uid", "aeo_removed_ts"), ["aeo_org_uid"], order)
-    j = exists_flag(j, fl.select(F.col("aeo_rid").alias("__fl")), "aeo_rid", "__fl", "__is_fl")
-    j = exists_flag(j, team.select(F.col("aeo_rid").alias("__tm")), "aeo_rid", "__tm", "__is_team")
+    # Written once: each ranking reads its input twice.
+    j = staged(j.withColumn("__removed", F.coalesce(F.col("aeo_removed_ts"), F.lit(NEVER_REMOVED).cast("timestamp_ntz"))), "entity-owners")
+    lead, rest = {"__removed": F.desc("__removed")}, [F.desc("aeo_rid")]
+    j = rank_within(j, ["aeo_person_uid", "accounting_entity_subtype"], lead, rest, "rn_fl")
+    j = rank_within(j, ["aeo_org_uid"], lead, rest, "rn_team")
     sub = F.col("accounting_entity_subtype")
     latest = (
-        F.when(sub == FREELANCER, F.col("__is_fl"))
-        .when(sub.isin(CLIENT, AGENCY), F.col("__is_team"))
+        F.when(sub == FREELANCER, F.col("rn_fl") == 1)
+        .when(sub.isin(CLIENT, AGENCY), F.col("rn_team") == 1)
         .otherwise(F.lit(False))
     )
-    return j.select(*owners.columns, "ae_cost_center", "accounting_entity_subtype", latest.alias("is_latest"))
+    return j.select(*owners.columns, "ae_cost_center", "accounting_entity_subtype", "rn_fl", "rn_team", latest.alias("is_latest"))
 
 
 def internal_accounts(entities: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ into every segment band containing it.  Both branches are kept whole (repeats in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketplane.functions.columns import parse_id
 from marketplane.operators.joins import band_join
 from marketplane.operators.ranking import best_per_key, rank_within
+from marketplane.session import staged
 
 # Quality segments for the client dimension: (value, name, lower bound, upper bound), bounds inclusive.
 QUALITY_SEGMENTS = [
@@ -131,8 +132,11 @@ def _order_of_ties():
 
 
 def client_quality_stage(scores: DataFrame, openings: DataFrame, orgs: DataFrame, segments: DataFrame) -> DataFrame:
-    """All matched predictions with ``row_rank`` 1..n per client."""
-    return rank_within(_predictions(scores, openings, orgs, segments), ["client_key"], _leading_order(), _order_of_ties())
+    """All matched predictions with ``row_rank`` 1..n per client.
+
+    Ranking reads its input twice, so the joined predictions are written first.
+    """
+    return rank_within(staged(_predictions(scores, openings, orgs, segments), "predictions"), ["client_key"], _leading_order(), _order_of_ties())
 
 
 def client_quality_best(scores: DataFrame, openings: DataFrame, orgs: DataFrame, segments: DataFrame) -> DataFrame:
@@ -141,6 +145,21 @@ def client_quality_best(scores: DataFrame, openings: DataFrame, orgs: DataFrame,
         _predictions(scores, openings, orgs, segments), ["client_key"], [*_leading_order().values(), *_order_of_ties()])
 
 
+def client_quality_backtest(scores: DataFrame, openings: DataFrame, orgs: DataFrame, segments: DataFrame, spend: DataFrame) -> DataFrame:
+    """How the predicted segments of both models compare with what the clients spent in the year after the post.
+
+    A spend belongs to the highest segment whose lower bound it reaches, so a spend on a bound counts once.
+    """
+    known = spend.where("spend_12m >= 0").select(F.col("opening_uid").alias("post_key"), "spend_12m")
+    bounds = segments.agg(F.sort_array(F.collect_list(F.struct("min_value", "quality_value"))).alias("bounds"))
+    reached = F.element_at(F.filter("bounds", lambda b: b["min_value"] <= F.col("spend_12m")), -1)["quality_value"]
+    group = ["src_table_name", "projected_client_quality_value"]
+    counted = (
+        _predictions(scores, openings, orgs, segments).select("post_key", *group).join(known, "post_key").join(F.broadcast(bounds))
+        .groupBy(*group, reached.alias("realised_quality_value")).agg(F.count("*").alias("n_predictions")))
+    return counted.withColumn("realised_share", F.col("n_predictions") / F.sum("n_predictions").over(Window.partitionBy(*group)))
+
+
 def segment_band_assignment(scores: DataFrame, segments: DataFrame) -> DataFrame:
     """Every (value-model score, segment) pair whose band contains the predicted dollar amount."""
     value = scores.where((F.col("source") == "value_model") & F.col("dollar_amount").isNotNull()).select(

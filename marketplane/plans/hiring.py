@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketplane.functions.columns import decode, title_case_word, to_money
-from marketplane.functions.json import json_value, lenient_json, offer_terms_columns
+from marketplane.functions.json import is_json, json_value, lenient_json, offer_terms_columns
 from marketplane.operators.chains import resolve_roots
-from marketplane.operators.joins import typed_lookup_key
+from marketplane.operators.joins import left_join_skipping_nulls, typed_lookup_key
 
 # Post statuses the enriched openings keep.
 KEPT_STATUSES = ["CANCELLED", "FILLED", "REQUESTED"]
@@ -61,43 +61,32 @@ def opening_drop_reasons(openings: DataFrame, contracts: DataFrame) -> DataFrame
     return o.withColumn("__drop_reason", reason)
 
 
-def first_location(openings: DataFrame) -> DataFrame:
-    """uid, kind and place id of the first listed location of posts that list one."""
+def _listed() -> Column:
     loc = F.col("locations")
-    listed = openings.where(loc.isNotNull() & (F.trim(loc) != "") & (loc != "[]"))
-    v = lenient_json("locations")
-    return listed.select(
-        "uid",
-        json_value(v, "$[0][0]", "string").alias("location_kind"),
-        json_value(v, "$[0][1]", "bigint").alias("location_id"),
-    )
+    return loc.isNotNull() & (F.trim(loc) != "") & (loc != "[]")
 
 
-def opening_locations(openings: DataFrame, places: DataFrame) -> DataFrame:
-    """Coordinates and metro code of each post's first location, looked up in the places of its kind.
+def with_location(openings: DataFrame, places: DataFrame) -> DataFrame:
+    """Add kind, place id, coordinates and metro code of each post's first listed location; NULL without one.
 
-    The place key is guarded by kind, so an id is only looked up among places of the listed kind; postal
-    codes reach their city's metro code through a second lookup.
+    An id is only looked up among places of the listed kind; postal codes reach their city's metro code through a
+    second lookup.
     """
-    first = first_location(openings)
+    v = F.when(_listed(), lenient_json("locations"))
     kind = F.col("location_kind")
-    first = first.withColumn(
-        "__key", F.when(kind.isin(LOCATION_KINDS), F.col("location_id"))
-    )
-    p = places.select(
-        F.col("kind").alias("__p_kind"),
-        F.col("id").alias("__p_id"),
-        F.col("latitude"),
-        F.col("longitude"),
-        F.col("city_id").alias("__p_city"),
-    )
-    out = first.join(p, (kind == p["__p_kind"]) & (F.col("__key") == p["__p_id"]), "left")
-    cities = places.where(F.col("kind") == "CITY").select(
-        F.col("id").alias("__city_id"), F.col("metro_code").alias("metro_code")
-    )
-    out = out.withColumn("__postal_city", typed_lookup_key(kind, "POSTAL_CODE", F.col("__p_city")))
-    out = out.join(cities, F.col("__postal_city") == cities["__city_id"], "left")
-    return out.select("uid", "location_kind", "location_id", "latitude", "longitude", "metro_code")
+    first = openings.withColumn("__v", v).withColumns({
+        "location_kind": json_value(F.col("__v"), "$[0][0]", "string"), "location_id": json_value(F.col("__v"), "$[0][1]", "bigint")}).drop("__v")
+    p = places.select(F.struct("kind", "id").alias("__place"), "latitude", "longitude", F.col("city_id").alias("__p_city"))
+    key = F.when(kind.isin(LOCATION_KINDS) & F.col("location_id").isNotNull(), F.struct(kind.alias("kind"), F.col("location_id").alias("id")))
+    out = left_join_skipping_nulls(first, p, key, "__place").drop("__place")
+    cities = places.where(F.col("kind") == "CITY").select(F.col("id").alias("__city_id"), "metro_code")
+    return left_join_skipping_nulls(out, cities, typed_lookup_key(kind, "POSTAL_CODE", F.col("__p_city")), "__city_id").drop("__city_id", "__p_city")
+
+
+def opening_locations(openings: DataFrame, places: DataFrame) -> DataFrame:
+    """Coordinates and metro code of the first location of every post that lists one."""
+    return with_location(openings.where(_listed()).select("uid", "locations"), places).select(
+        "uid", "location_kind", "location_id", "latitude", "longitude", "metro_code")
 
 
 def _derived_opening_columns() -> list[Column]:
@@ -115,7 +104,7 @@ def _derived_opening_columns() -> list[Column]:
         F.col("latitude").alias("job_location_latitude"),
         F.col("longitude").alias("job_location_longitude"),
         F.col("metro_code").cast("int").alias("job_postal_metro_code"),
-        (F.lower("ai_description_opt_in") == "yes").alias("is_ai_generated_post"),
+        F.coalesce(F.lower("ai_description_opt_in") == "yes", F.lit(False)).alias("is_ai_generated_post"),
         F.when(premium, F.col("featured_price")).alias("featured_job_price"),
         F.when(premium, F.col("featured_ts")).alias("job_featured_ts"),
         F.coalesce(F.col("direct_hire"), F.lit(False)).alias("is_direct_hire"),
@@ -129,11 +118,7 @@ def job_openings(openings: DataFrame, contracts: DataFrame, places: DataFrame) -
     post gives exactly one distinct row without a full-width de-duplication.
     """
     kept = opening_drop_reasons(openings, contracts).where(F.col("__drop_reason").isNull())
-    locs = opening_locations(kept.select("uid", "locations"), places).select(
-        F.col("uid").alias("__l_uid"), "latitude", "longitude", "metro_code"
-    )
-    out = kept.join(locs, kept["uid"] == locs["__l_uid"], "left")
-    return out.select(*[F.col(c) for c in openings.columns], *_derived_opening_columns())
+    return with_location(kept, places).select(*[F.col(c) for c in openings.columns], *_derived_opening_columns())
 
 
 def ghost_post_quarantine(openings: DataFrame, contracts: DataFrame) -> DataFrame:
@@ -167,13 +152,11 @@ def offer_terms_parsed(offers: DataFrame) -> DataFrame:
 def offer_terms_reasons(offers: DataFrame) -> DataFrame:
     """Add ``reason`` for offers whose terms text cannot be read: blank, malformed or not an object."""
     text = F.col("offer_terms")
-    parsed = F.try_parse_json(text)
-    dup_key_object = F.json_object_keys(text).isNotNull()
     reason = (
         F.when(text.isNull(), F.lit(None).cast("string"))
         .when(text.rlike(r"^\s*$"), F.lit("blank"))
-        .when(parsed.isNull() & ~F.coalesce(dup_key_object, F.lit(False)), F.lit("malformed"))
-        .when(parsed.isNotNull() & ~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit("not_object"))
+        .when(~is_json(text), F.lit("malformed"))
+        .when(F.json_object_keys(text).isNull(), F.lit("not_object"))
     )
     return offers.withColumn("reason", reason)
 

@@ -13,7 +13,7 @@ SELECT k.uid, k.status, k.type, k.contractor_tier, k.engagement_type, k.amount,
        CASE k.english_proficiency WHEN 'BASIC' THEN 1 WHEN 'CONVERSATIONAL' THEN 2 WHEN 'FLUENT' THEN 3 WHEN 'NATIVE' THEN 4 ELSE 0 END AS derived_english_proficiency,
        k.onsite_type AS pref_onsite_type,
        l.latitude AS job_location_latitude, l.longitude AS job_location_longitude, l.metro_code AS job_postal_metro_code,
-       lower(k.ai_description_opt_in) = 'yes' AS is_ai_generated_post,
+       coalesce(lower(k.ai_description_opt_in) = 'yes', false) AS is_ai_generated_post,
        CASE WHEN k.is_premium THEN k.featured_price END AS featured_job_price,
        CASE WHEN k.is_premium THEN k.featured_ts END AS job_featured_ts,
        coalesce(k.direct_hire, false) AS is_direct_hire

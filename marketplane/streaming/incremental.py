@@ -80,7 +80,7 @@ def merge_login_stories(stories: DataFrame, persons: DataFrame, target: KeyedTab
 
 def latest_device_table(spark: SparkSession, path: str) -> KeyedTable:
     # Latest event time wins, then the highest id; the device columns only break ties between copies.
-    order = ["ts", "id", "realipaddress_loc_countrycode", "device_os", "device_browser_type", "device_type"]
+    order = ["ts", "id", "device_os", "device_browser_type", "device_type", "realipaddress_loc_countrycode"]
     return KeyedTable(spark, path, LATEST_DEVICE_SCHEMA, keep_latest_row(["username"], order))
 
 

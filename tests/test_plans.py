@@ -25,3 +25,13 @@ def test_no_python_evaluation_or_cartesian_product(spark):
         plan = plan_of(job(spark, root))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan
+
+
+def test_openings_and_contracts_are_scanned_once(spark):
+    plan = plan_of(jobs.job_openings(spark, data_dir("sf0.01")))
+    assert plan.count("openings.parquet") == plan.count("contracts.parquet") == 1
+
+
+def test_ranking_reads_written_predictions(spark):
+    plan = plan_of(jobs.client_quality_stage(spark, data_dir("sf0.01")))
+    assert "quality_scores.parquet" not in plan and "orgs.parquet" not in plan
