@@ -13,8 +13,7 @@ from marketplane.llm import jobs, mixing, personal_data
 from marketplane.llm.contamination import find_contamination
 from marketplane.llm.near_duplicates import near_duplicates
 from marketplane.llm.quality import accepted
-from marketplane.llm.staging import staged
-from marketplane.session import prepare
+from marketplane.session import prepare, staged
 from marketplane.sources.catalog import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -30,16 +29,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep one document of every group of near copies (four fifths of their shingles in common): the one with the smallest id, or any if none has an id."""
     rows = numbered(docs)
     groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), percent=80).select(F.col("doc_id").alias("row"), "component_id")
-    first = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first"))
-    return rows.join(first.select("first.row"), "row", "left_semi").select(*COLUMNS)
+    members = staged(rows.select("row", "doc_id").join(groups, "row"), "corpus-groups")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return without(rows, members.join(first, "component_id").where("row != first.row"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that consist of benchmark passages for a twentieth or more."""
     rows = numbered(docs)
     found = find_contamination(rows.select(F.col("row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark", ["item_id", "text"]))
-    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("row")), "row", "left_anti").select(*COLUMNS)
+    return without(rows, found.where("contaminated").select(F.col("doc_id").alias("row")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,6 +62,14 @@ def numbered(docs: DataFrame) -> DataFrame:
     return staged(docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id()), "corpus-rows")
 
 
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose number isn't among the dropped ones.
+
+    Their numbers are written first: Spark then knows their size, and shuffles the texts only if it can't broadcast them.
+    """
+    return rows.join(staged(dropped.select("row"), "corpus-dropped"), "row", "left_anti").select(*COLUMNS)
+
+
 STAGES = [
     ("quality", drop_poor_text),
     ("near_duplicates", drop_near_copies),
