@@ -259,7 +259,7 @@ def _measured(blocks: DataFrame) -> DataFrame:
         run, f"key binary, copies long, {MEASURES}, count_sum long, n_best long")
 
 
-def align_vocabularies(docs: DataFrame, tokenizer: str, model: bytes, block_size: int = 1 << 22) -> DataFrame:
+def align_vocabularies(docs: DataFrame, tokenizer: str, model: bytes, block_size: int = 1 << 21) -> DataFrame:
     """Per document: tokens of both vocabularies, groups, links, and how common its links are in the corpus.
 
     ``tokenizer`` is the content of a byte-level tokenizer's JSON file and ``model`` that of a SentencePiece model.

@@ -65,7 +65,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(prepare(spark), root, "documents", ["doc_id", "text"])
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
     return quality.score_quality(docs, quality_rules(spark, root)).select(
-        "doc_id", held_out.alias("held_out"), "score", "predicted")
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
 
 
 def quality_rules(spark: SparkSession, root: str) -> quality.RuleModel:
@@ -83,9 +83,9 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """What stays of every document without passages of 400 bytes or more that occur elsewhere, as a digest."""
+    """What stays of every document without passages of 400 bytes or more that occur elsewhere, with its digest."""
     kept = repeats.remove_repeats(read_table(prepare(spark), root, "documents", ["doc_id", "text"]), length=400)
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "kept")
 
 
 def redacted_token_counts(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:

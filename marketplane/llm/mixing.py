@@ -80,14 +80,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     Equal rows are documents of their own.  The result depends on the rows and the seed, not on their order.
     Columns named in ``carried`` are returned as well; they order documents that are otherwise equal.
     """
+    # The text's hash spreads rows without an id over the shards.
     sizes = staged(
-        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *carried),
+        docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+                    F.xxhash64("text").alias("tie"), *carried),
         "mix-sizes")
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, repeats)
     named = targets.select(F.col("source").alias("_source"), "source_size", "target")
     shards = F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1))
     dealt = sizes.join(named, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumn(
-        "shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), shards))
+        "shard", F.pmod(F.xxhash64("doc_id", "tie", *carried, F.lit(seed)), shards))
     pools = (
         dealt.groupBy("source", "shard")
         .agg(F.sum("size").alias("pool"), F.first("source_size").alias("whole"), F.first("target").alias("goal"))
@@ -96,7 +98,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     quotas = apportion(pools, ["source", "shard"], "goal", block_words).select(
         F.col("source").alias("_source"), F.col("shard").alias("_shard"), "pool",
         F.least(F.col("quota") * block_words, F.floor(F.col("pool") * F.lit(float(repeats)))).alias("words"))
-    in_order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size", *carried)
+    in_order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed), "doc_id", "tie"), "doc_id", "tie", *carried)
     before = F.coalesce(F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     rest = F.pmod(F.col("words"), F.col("pool"))
     taken = F.floor(F.col("words") / F.col("pool")) * F.col("size") + F.greatest(

@@ -178,3 +178,11 @@ def test_quality_rules_on_held_out_rows(spark):
     assert sum(r.predicted == r.label for r in scored) >= 0.97 * len(scored)
     assert all(0 <= r.score <= 1 for r in quality.score_quality(docs, model).collect())
     assert quality.train_rules(docs, docs.limit(0)).rules == ()
+
+
+def test_rows_without_an_id_spread_over_shards(spark):
+    docs = spark.createDataFrame([(None, "a", f"w{i} " * 20) for i in range(200)], "doc_id long, source string, text string")
+    got = mixing.mix_sources(docs, share=0.5, repeats=1.0, shard_words=400)
+    # One shard would take whole documents only; every shard of about 20 cuts one.
+    assert got.where("taken > 0 AND taken < size").count() > 3
+    assert got.agg({"taken": "sum"}).first()[0] == 2000
