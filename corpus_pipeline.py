@@ -37,7 +37,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that consist of benchmark passages for a twentieth or more."""
-    rows = numbered(docs)
+    # Equal rows are equally contaminated, so a hash of the row does for a number, and the texts needn't be written again.
+    rows = docs.select(*COLUMNS).withColumn("row", F.xxhash64(*COLUMNS))
     found = find_contamination(rows.select(F.col("row").alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark", ["item_id", "text"]))
     return without(rows, found.where("contaminated").select(F.col("doc_id").alias("row")))
 
