@@ -12,6 +12,7 @@ import hashlib
 import json
 import os
 import re
+import zlib
 from collections.abc import Callable, Iterable, Iterator, Sized
 from dataclasses import dataclass
 from functools import lru_cache
@@ -212,7 +213,9 @@ def _block(keys: list[bytes], copies: list[int], texts: list[np.ndarray], words:
         "key": _list(keys), "copies": _list(np.array(copies, np.int64)),
         **{name: _list(_sums(values[word], bounds)) for name, values in zip(("n_a", "n_b", "n_groups", "n_links"), measures)},
         "groups_sha256": _list(digests), "pairs": _list(pairs), "weights": _list(weights), "bounds": _list(bounds), "first": _list(first),
-        "word": pa.array([word.astype(np.int32).tobytes()]), "link": pa.array([link.astype(np.int32).tobytes()]), "times": pa.array([times.tobytes()])})
+        # Most numbers are small, so packing halves what the later join shuffles.
+        **{name: pa.array([zlib.compress(values.tobytes(), 1)]) for name, values in (
+            ("word", word.astype(np.int32)), ("link", link.astype(np.int32)), ("times", times))}})
 
 
 def _blocks(texts: DataFrame, tokenizer: str, model: bytes, block_size: int) -> DataFrame:
@@ -247,7 +250,7 @@ def _measured(blocks: DataFrame) -> DataFrame:
         for batch in batches:
             for k in range(batch.num_rows):
                 out = {name: batch[name][k].values for name in batch.schema.names if name not in ("word", "link", "times")}
-                word, link, times = (np.frombuffer(batch[name][k].as_py(), kind) for name, kind in (("word", np.int32), ("link", np.int32), ("times", np.int64)))
+                word, link, times = (np.frombuffer(zlib.decompress(batch[name][k].as_py()), kind) for name, kind in (("word", np.int32), ("link", np.int32), ("times", np.int64)))
                 found, bounds, first = out.pop("found"), out.pop("bounds").to_numpy(), out.pop("first").to_numpy()
                 for name, field in (("count_sum", "n"), ("n_best", "best")):
                     values = found.field(field).to_numpy(zero_copy_only=False) if found is not None else np.zeros(0, np.int64)
