@@ -213,7 +213,7 @@ def _block(keys: list[bytes], copies: list[int], texts: list[np.ndarray], words:
         "key": _list(keys), "copies": _list(np.array(copies, np.int64)),
         **{name: _list(_sums(values[word], bounds)) for name, values in zip(("n_a", "n_b", "n_groups", "n_links"), measures)},
         "groups_sha256": _list(digests), "pairs": _list(pairs), "weights": _list(weights), "bounds": _list(bounds), "first": _list(first),
-        # Most numbers are small, so packing halves what the later join shuffles.
+        # Most numbers are small, so packing lowers what the later join shuffles.
         **{name: pa.array([zlib.compress(values.tobytes(), 1)]) for name, values in (
             ("word", word.astype(np.int32)), ("link", link.astype(np.int32)), ("times", times))}})
 
