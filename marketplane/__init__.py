@@ -2,7 +2,7 @@
 
 Layout:
 
-* ``sources``   - reading raw tables by name and publishing results (overwrite, append, keyed merge).
+* ``sources``   - reading raw tables by name and publishing results (overwrite, append).
 * ``functions`` - column expressions with marketplace rules (strict id parsing, geo hashes, JSON terms).
 * ``operators`` - domain-free DataFrame building blocks (best row per key, band joins, chain walks, sessions).
 * ``plans``     - the pipelines themselves: pure functions from DataFrames to DataFrames.

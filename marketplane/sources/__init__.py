@@ -1,6 +1,5 @@
-"""Reading raw tables and keeping keyed ones."""
+"""Access to raw tables and to tables that runs append to."""
 
-from marketplane.sources.catalog import Tables, read_table, require_columns
-from marketplane.sources.keyed import KeyedTable
+from marketplane.sources.catalog import Tables, read_appended, read_table, require_columns
 
-__all__ = ["KeyedTable", "Tables", "read_table", "require_columns"]
+__all__ = ["Tables", "read_appended", "read_table", "require_columns"]

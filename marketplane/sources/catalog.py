@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def require_columns(df: DataFrame, columns: Iterable[str], table: str = "input") -> DataFrame:
@@ -25,6 +27,16 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Iterable[str]
     return df
 
 
+def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows appended to the Parquet table at ``path`` so far; none before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
 class Tables:
     """Resolves logical table names to DataFrames under one root (one environment's location)."""
 

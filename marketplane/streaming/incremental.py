@@ -1,125 +1,88 @@
-"""Incremental runs: merge newly arrived rows into keyed tables, or append only unseen rows.
+"""Incremental runs: keep a table current by appending what each run adds, or append only unseen rows.
 
-Each run is safe to repeat: merges are keyed by a run id that the target records, and the merge rules are
-order-independent (earliest/latest, or greatest event), so runs may arrive in any split and order.
+Parquet rows cannot be updated, so a run appends its own rows, reduced to one per key, and readers reduce the
+appended rows again by the same rule (earliest and latest, or greatest event).  These rules take a row once however
+often it was written, so runs may come in any split and order, and a run that failed half way is simply done again.
+Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from marketplane.operators.ranking import best_per_key
 from marketplane.plans.activity import login_dates_delta
 from marketplane.plans.devices import device_id_events
-from marketplane.sources.keyed import KeyedTable, keep_extremes, keep_latest_row
+from marketplane.sources.catalog import read_appended
 
-LOGIN_DATES_SCHEMA = T.StructType(
-    [
-        T.StructField("username", T.StringType()),
-        T.StructField("first_login_ts", T.TimestampNTZType()),
-        T.StructField("last_login_ts", T.TimestampNTZType()),
-    ]
-)
+LOGIN_DATES_SCHEMA = "username string, first_login_ts timestamp_ntz, last_login_ts timestamp_ntz"
 
-LATEST_DEVICE_SCHEMA = T.StructType(
-    [
-        T.StructField("username", T.StringType()),
-        T.StructField("id", T.LongType()),
-        T.StructField("ts", T.TimestampNTZType()),
-        T.StructField("device_os", T.StringType()),
-        T.StructField("device_browser_type", T.StringType()),
-        T.StructField("device_type", T.StringType()),
-        T.StructField("realipaddress_loc_countrycode", T.StringType()),
-    ]
-)
+DEVICE_COLUMNS = ["device_os", "device_browser_type", "device_type", "realipaddress_loc_countrycode"]
+LATEST_DEVICE_SCHEMA = "username string, id bigint, ts timestamp_ntz, " + ", ".join(f"{c} string" for c in DEVICE_COLUMNS)
 
 
-def login_dates_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, LOGIN_DATES_SCHEMA, keep_extremes(["username"], ["first_login_ts"], ["last_login_ts"]))
+def without_loaded(rows: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is not in ``loaded``; rows without a key stay.
 
-
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
-        raise
+    Only the range of keys that ``rows`` spans is read: Parquet's statistics skip the files of runs whose ids lie
+    elsewhere, so where ids grow with time a run does not read all ids ever loaded.  ``rows`` is evaluated twice.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return rows
+    return rows.join(loaded.where(F.col(key).between(low, high)).select(key), key, "left_anti")
 
 
-MERGED_STORIES_SCHEMA = T.StructType(
-    [T.StructField("story_id", T.LongType()), T.StructField("run", T.StringType()), T.StructField("attempt", T.StringType())]
-)
+def read_login_dates(spark: SparkSession, path: str) -> DataFrame:
+    """Earliest and latest login per username over all runs; empty before the first."""
+    return read_appended(spark, path, LOGIN_DATES_SCHEMA).groupBy("username").agg(
+        F.min("first_login_ts").alias("first_login_ts"), F.max("last_login_ts").alias("last_login_ts")
+    )
 
 
-def merge_login_stories(stories: DataFrame, persons: DataFrame, target: KeyedTable, run_id: str) -> bool:
-    """Merge the login dates of stories not merged before into ``target``.
+def merge_login_stories(stories: DataFrame, persons: DataFrame, path: str) -> None:
+    """Merge the login dates of stories not merged before into the table at ``path``.
 
-    The ids of merged stories are kept beside the target, tagged with the run and the attempt; only
-    attempts the target has committed count as merged, so a run that failed half way is simply done again.  Earliest/latest merging
-    is idempotent, so even a story merged twice could not change the result.
+    The ids of merged stories are kept beside the table and written after the dates: a run that stops between the
+    two merges its stories again, which changes nothing.
     """
-    spark = target.spark
-    if target.has_batch(run_id):
-        return False
-    log_path = f"{target.path}/_merged_stories"
-    merged = _read_or_none(spark, log_path, MERGED_STORIES_SCHEMA)
-    new = stories
-    if merged is not None:
-        done_ids = merged.join(target.committed_attempts(), ["run", "attempt"], "left_semi").select("story_id")
-        new = stories.join(done_ids, "story_id", "left_anti")
-    attempt = uuid.uuid4().hex[:12]
-    new.select("story_id").write.parquet(f"{log_path}/run={run_id}/attempt={attempt}")
-    delta = login_dates_delta(new, persons)
-    return target.merge(delta, run_id, attempt)
-
-
-def latest_device_table(spark: SparkSession, path: str) -> KeyedTable:
-    # Latest event time wins, then the highest id; the device columns only break ties between copies.
-    order = ["ts", "id", "device_os", "device_browser_type", "device_type", "realipaddress_loc_countrycode"]
-    return KeyedTable(spark, path, LATEST_DEVICE_SCHEMA, keep_latest_row(["username"], order))
-
-
-def merge_device_events(devices: DataFrame, target: KeyedTable, run_id: str) -> bool:
-    """Merge device events into the per-user current-device table: later ``ts`` wins, then higher id.
-
-    Older arrivals never overwrite newer state, and rerunning a run changes nothing.
-    """
-    delta = devices.where(F.col("username").isNotNull()).select(
-        F.lower("username").alias("username"),
-        "id",
-        "ts",
-        "device_os",
-        "device_browser_type",
-        "device_type",
-        "realipaddress_loc_countrycode",
-    )
-    return target.merge(delta, run_id)
+    merged = f"{path}/_merged_stories"
+    new = without_loaded(stories, read_appended(stories.sparkSession, merged, "story_id bigint"), "story_id")
+    login_dates_delta(new, persons).write.mode("append").parquet(path)
+    new.select("story_id").write.mode("append").parquet(merged)
+
+
+def _latest_device(events: DataFrame) -> DataFrame:
+    """Per user the latest event, then the highest id; the device columns only break ties between copies."""
+    return best_per_key(events, ["username"], [F.col(c).desc_nulls_last() for c in ["ts", "id", *DEVICE_COLUMNS]])
+
+
+def read_latest_devices(spark: SparkSession, path: str) -> DataFrame:
+    """Every user's latest device event over all runs; empty before the first."""
+    return _latest_device(read_appended(spark, path, LATEST_DEVICE_SCHEMA))
+
+
+def merge_device_events(devices: DataFrame, path: str) -> None:
+    """Merge device events into the current-device table at ``path``; older arrivals never replace newer state."""
+    named = devices.where(F.col("username").isNotNull())
+    events = named.select(F.lower("username").alias("username"), "id", "ts", *DEVICE_COLUMNS)
+    _latest_device(events).write.mode("append").parquet(path)
 
 
 def load_new_device_events(devices: DataFrame, target_path: str, load_ts: dt.datetime | None = None) -> int:
     """Append to the staging table the device-identification events whose id it does not hold yet.
 
-    Copies of an id within the run are reduced to the earliest-ingested one.  Ids already loaded are
-    removed with an anti join on the target's id column alone (Parquet reads just that column, and Spark's
-    runtime Bloom filter from the run's ids prunes the scan before the shuffle).  The target is partitioned
-    by the month of the event time for the readers.  Returns the number of rows appended; rerunning with
-    the same input appends nothing, and a run stopped before its commit wrote nothing.
+    Copies of an id within the run are reduced to the earliest-ingested one.  The target is partitioned by the
+    month of the event time for the readers.  Returns the number of rows appended; rerunning with the same input
+    appends nothing.
     """
-    from marketplane.operators.ranking import best_per_key
-
-    spark = devices.sparkSession
     order = [F.col("ingest_ts").asc_nulls_last(), F.col("ts").asc_nulls_last(), F.col("username").asc_nulls_last()]
     firsts = best_per_key(devices.where(F.col("event_id") == 2), ["id"], order)
     staged = device_id_events(firsts, load_ts).withColumn("ts_month", F.trunc(F.to_date("ts"), "month"))
-    existing = _read_or_none(spark, target_path, staged.schema)
-    if existing is not None:
-        staged = staged.join(existing.select("id"), "id", "left_anti")
-    staged = staged.persist()
+    staged = without_loaded(staged, read_appended(devices.sparkSession, target_path, staged.schema), "id").persist()
     n = staged.count()
     if n:
         staged.write.mode("append").partitionBy("ts_month").parquet(target_path)
