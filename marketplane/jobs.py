@@ -19,6 +19,7 @@ from marketplane.plans import devices as dev
 from marketplane.plans import directory as dirs
 from marketplane.plans import hiring as hire
 from marketplane.plans import offer_states as states
+from marketplane.plans import predictions
 from marketplane.plans import risk
 from marketplane.session import prepare, shared_dir, staged
 from marketplane.sources.catalog import Tables
@@ -69,6 +70,25 @@ def client_quality_backtest(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def client_quality_model(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return predictions.client_quality_model(
+        t("openings", "uid", "amount", "max_amount", *predictions.POST_WORDS),
+        t("orgs", "uid", "country", "type", "legacy_type"),
+        client_history_features(spark, root),
+        t("client_spend", "opening_uid", "spend_12m"),
+        cq.quality_segments(spark),
+    )
+
+
+def offer_acceptance_model(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    columns = ["instance_id", "job_posting_uid", "delivery_model", "offer_terms", "creation_timestamp"]
+    return predictions.offer_acceptance_model(
+        t("offers", *columns), t("settled_offers", *columns, "state"), t("openings", "uid", "amount", "max_amount", *predictions.POST_WORDS)
+    )
+
+
 # --- clients --------------------------------------------------------------------------------------------------------
 
 def client_monthly_statements(spark: SparkSession, root: str) -> DataFrame:
@@ -80,6 +100,25 @@ def client_monthly_statements(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def client_history_features(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return cli.client_history_features(
+        t("openings", "uid", "company_uid", "created_ts"),
+        t("contracts", "id", "terms_ids", "opening_uid", "created_ts"),
+        t("ledger", "entry_id", "related_assignment", "type", "amount", "date_created"),
+    )
+
+
+def org_spend_rollup(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return cli.org_spend_rollup(
+        t("orgs", "uid", "parent_uid"),
+        t("ledger", "entry_id", "related_assignment", "type", "amount", "date_created"),
+        t("contracts", "id", "terms_ids", "opening_uid"),
+        t("openings", "uid", "company_uid"),
+    )
+
+
 def client_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return cli.client_retention_cohorts(_tables(spark, root)("openings", "company_uid", "created_ts"))
 
@@ -91,6 +130,15 @@ def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
     return risk.linked_accounts(t("persons", "uid", "legacy_id", "email", "legacy_user_id"), t("login_events", "user_id", "success", "client_ip"))
 
 
+def login_devices(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return risk.login_devices(
+        t("login_events", "story_id", "user_id", "success", "created_ts"),
+        t("persons", "uid", "legacy_id", "legacy_user_id"),
+        t("device_events", "id", "username", "ts", "device_os", "device_browser_type", "device_type", "realipaddress_loc_countrycode"),
+    )
+
+
 def country_switch_alerts(spark: SparkSession, root: str) -> DataFrame:
     return risk.country_switch_alerts(_tables(spark, root)("device_events", "username", "ts", "realipaddress_loc_countrycode"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketplane.session import run_dir
+from marketplane.session import run_dir, staged
 
 
 def _rounds_needed(pending: int, rounds_done: int) -> int:
@@ -98,3 +98,41 @@ def resolve_roots(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         "node", F.lit(None).cast("long").alias("root"), F.lit(None).cast("int").alias("depth")
     )
     return finished.unionByName(looping)
+
+
+def _loops(edges: DataFrame) -> DataFrame:
+    """``node`` and ``lowest`` for every node on a loop: the lowest node of its loop.  Every node has a parent in ``edges``.
+
+    After as many steps as there are nodes, every walk is on a loop, and each node of a loop is where some walk ends.
+    """
+    walks = staged(edges.select("node", F.col("parent").alias("hop"), F.least("node", "parent").alias("lowest")), "loop-walk")
+    for _ in range(math.ceil(math.log2(max(walks.count(), 1)))):
+        ahead = walks.select(F.col("node").alias("hop"), F.col("hop").alias("next"), F.col("lowest").alias("ahead"))
+        walks = staged(walks.join(ahead, "hop").select("node", F.col("next").alias("hop"), F.least("lowest", "ahead").alias("lowest")), "loop-walk")
+    return walks.join(walks.select(F.col("hop").alias("node")).distinct(), "node", "left_semi").select("node", "lowest")
+
+
+def sum_below(nodes: DataFrame, node: str, parent: str, values: list[str]) -> DataFrame:
+    """``node`` and ``values`` summed over the node itself and every node that reaches it through its parents.
+
+    Nodes on a loop reach each other, so they share one sum; they are summed as one node.  In round k every node hands its
+    sum to the node 2**k steps up, so a chain of length d takes about log2(d) rounds.  ``nodes`` must hold each node once; a
+    parent that names no node leads nowhere.
+    """
+    roots = staged(resolve_roots(nodes, node, parent), "chain-roots")
+    edges = nodes.select(F.col(node).alias("node"), F.col(parent).alias("parent"), *values)
+    loops = staged(_loops(edges.join(roots.where("root IS NULL"), "node", "left_semi")), "loops")
+    merged = edges.join(loops, "node", "left").withColumn("group", F.coalesce("lowest", "node"))
+    groups = merged.select("node", "group")
+    # A loop has no parent of its own; a root's parent is NULL or unknown and finds no group.
+    up = groups.select(F.col("node").alias("parent"), F.col("group").alias("hop"))
+    above = merged.where("lowest IS NULL AND parent IS NOT NULL").join(up, "parent").select("group", "hop")
+    total = [F.sum(c).cast(nodes.schema[c].dataType).alias(c) for c in values]
+    sums = staged(merged.groupBy("group").agg(*total).join(above, "group", "left"), "sums-below")
+    while not sums.where("hop IS NOT NULL").isEmpty():
+        handed = sums.where("hop IS NOT NULL").select(F.col("hop").alias("group"), *values)
+        grown = sums.select("group", *values).unionByName(handed).groupBy("group").agg(*total)
+        climbing = sums.where("hop IS NOT NULL").select("group", "hop")
+        higher = climbing.join(climbing.select(F.col("group").alias("hop"), F.col("hop").alias("next")), "hop").select("group", F.col("next").alias("hop"))
+        sums = staged(grown.join(higher, "group", "left"), "sums-below")
+    return groups.join(sums.drop("hop"), "group").select(F.col("node").alias(node), *values)

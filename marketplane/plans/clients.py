@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketplane.functions.columns import parse_id_trimmed
+from marketplane.operators.chains import sum_below
 from marketplane.operators.joins import left_join_skipping_nulls
+from marketplane.operators.running import running_totals
 from marketplane.plans.billing import SERVICE_FEE_LEDGER_SUBTYPE, SERVICE_FEE_LEDGER_TYPE, terms_crosswalk
+from marketplane.session import staged
 
 SUMS = ("payments", "refunds", "service_fees", "total_amount")
 
@@ -52,3 +55,48 @@ def client_retention_cohorts(openings: DataFrame) -> DataFrame:
     # All companies of a cohort are active in its own month.
     size = F.first("n_active").over(Window.partitionBy("cohort_month").orderBy("months_since"))
     return counts.withColumn("cohort_size", size).withColumn("retention", F.col("n_active") / F.col("cohort_size"))
+
+
+def _payments(ledger: DataFrame, contracts: DataFrame, openings: DataFrame, *by: str) -> DataFrame:
+    """Payments and refunds per company and the columns ``by``; entries loaded twice count once."""
+    entries = ledger.where("type IN ('Payment', 'Refund')").select("entry_id", "related_assignment", "type", "amount", "date_created").distinct()
+    of = lambda kind: F.sum(F.when(F.col("type") == kind, F.col("amount")))
+    # Summed per terms before they meet the contracts.
+    sums = entries.groupBy(parse_id_trimmed("related_assignment").alias("assignment"), *by).agg(
+        of("Payment").alias("payments"), of("Refund").alias("refunds")).where("assignment IS NOT NULL")
+    companies = terms_companies(contracts, openings)
+    return sums.join(companies, sums["assignment"] == companies["terms"]).where("company_uid IS NOT NULL").groupBy("company_uid", *by).agg(
+        F.sum("payments").cast("decimal(38,2)").alias("payments"), F.sum("refunds").cast("decimal(38,2)").alias("refunds"))
+
+
+def client_history_features(openings: DataFrame, contracts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """What the client of every post had posted, contracted and paid strictly before that post.
+
+    These are training features: nothing that happened at the time of the post or later changes them.
+    """
+    posts = openings.select(F.col("uid").alias("opening_uid"), "company_uid", F.col("created_ts").alias("post_ts"))
+    posted = posts.select("company_uid", F.col("post_ts").alias("at"), F.lit(1).cast("bigint").alias("n_prior_posts"), F.col("post_ts").alias("previous_post_ts"))
+    signed = contracts.select("opening_uid", F.col("created_ts").alias("at")).join(posts, "opening_uid").select(
+        "company_uid", "at", F.lit(1).cast("bigint").alias("n_prior_contracts"))
+    paid = _payments(ledger, contracts, openings, "date_created").select(
+        "company_uid", F.col("date_created").alias("at"), F.col("payments").alias("prior_payments"), F.col("refunds").alias("prior_refunds"))
+    events = posted.unionByName(signed, allowMissingColumns=True).unionByName(paid, allowMissingColumns=True)
+    sums = ["n_prior_posts", "n_prior_contracts", "prior_payments", "prior_refunds"]
+    history = running_totals(events, "company_uid", "at", sums=sums, latest=["previous_post_ts"])
+    moment = F.when(F.col("company_uid").isNotNull() & F.col("post_ts").isNotNull(), F.struct("company_uid", F.col("post_ts").alias("at")))
+    known = left_join_skipping_nulls(posts, history.select(F.struct("company_uid", "at").alias("moment"), *sums, "previous_post_ts"), moment, "moment")
+    zero = lambda c, kind: F.coalesce(c, F.lit(0)).cast(kind).alias(c)
+    return known.select(
+        "opening_uid", "company_uid", "post_ts", zero("n_prior_posts", "bigint"), "previous_post_ts", zero("n_prior_contracts", "bigint"),
+        zero("prior_payments", "decimal(38,2)"), zero("prior_refunds", "decimal(38,2)"))
+
+
+def org_spend_rollup(orgs: DataFrame, ledger: DataFrame, contracts: DataFrame, openings: DataFrame) -> DataFrame:
+    """Payments of every organisation alone, and together with all organisations below it."""
+    paid = _payments(ledger, contracts, openings).select(F.col("company_uid").alias("uid"), "payments")
+    own = orgs.select("uid", "parent_uid").join(paid, "uid", "left").select(
+        "uid", "parent_uid", F.lit(1).cast("bigint").alias("n_orgs"), F.coalesce("payments", F.lit(0)).cast("decimal(38,2)").alias("group_payments"))
+    own = staged(own, "own-payments")
+    below = sum_below(own, "uid", "parent_uid", ["n_orgs", "group_payments"])
+    return own.select("uid", F.col("group_payments").alias("own_payments")).join(below, "uid").select(
+        F.col("uid").alias("org_uid"), "n_orgs", "own_payments", "group_payments")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from marketplane.functions.columns import parse_id
 from marketplane.operators.graph import connected_components
+from marketplane.operators.joins import left_join_skipping_nulls
 from marketplane.operators.neighbours import with_neighbour
+from marketplane.operators.running import running_totals
 from marketplane.session import staged
 
 SWITCH_HOURS = 12
@@ -55,3 +57,23 @@ def country_switch_alerts(devices: DataFrame, hours: int = SWITCH_HOURS) -> Data
     return with_neighbour(sightings, ["username"], ["ts", "countrycode"], "last", unit="day").where(
         near & (last["countrycode"] != F.col("countrycode"))
     ).select("username", "ts", "countrycode", last["ts"].alias("previous_ts"), last["countrycode"].alias("previous_countrycode"))
+
+
+def login_devices(logins: DataFrame, persons: DataFrame, devices: DataFrame) -> DataFrame:
+    """Every successful login with the account's last device sighting up to then.
+
+    Of sightings at the same time, the greatest id counts, then the greatest device columns.  Later sightings never change
+    a login's row.
+    """
+    names = persons.where("legacy_user_id IS NOT NULL").groupBy("legacy_user_id").agg(F.lower(F.min_by("legacy_id", "uid")).alias("username"))
+    successful = logins.where("success").select("story_id", F.col("created_ts").alias("login_ts"), parse_id("user_id").alias("user"))
+    named = left_join_skipping_nulls(successful, names, F.col("user"), "legacy_user_id").select("story_id", "login_ts", "username")
+    seen = F.struct(
+        F.col("ts").alias("device_ts"), "id", "device_os", "device_browser_type", "device_type", F.col("realipaddress_loc_countrycode").alias("countrycode"))
+    sightings = devices.select(F.lower("username").alias("username"), F.col("ts").alias("at"), seen.alias("seen"))
+    events = sightings.unionByName(named.select("username", F.col("login_ts").alias("at")), allowMissingColumns=True)
+    last = running_totals(events, "username", "at", latest=["seen"], inclusive=True).where("seen IS NOT NULL")
+    moment = F.when(F.col("username").isNotNull() & F.col("login_ts").isNotNull(), F.struct("username", F.col("login_ts").alias("at")))
+    found = left_join_skipping_nulls(named, last.select(F.struct("username", "at").alias("moment"), "seen"), moment, "moment")
+    return found.select(
+        "story_id", "login_ts", "username", *[F.col("seen")[c].alias(c) for c in ("device_ts", "device_os", "device_browser_type", "device_type", "countrycode")])
