@@ -21,8 +21,12 @@ from marketplane.session import staged
 # ASCII other than digits and letters separates words.
 WORDS = tx.word_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 SHINGLE_WORDS = 5
-# The filter sent to all tasks has this many bits, however large the benchmark is.
-FILTER_BITS = 1 << 22
+# The filter sent to all tasks has 16 to 32 bits for each shingle of the benchmark, but at most 32 MB.  A fuller filter lets
+# more shingles through to the join, which decides.
+LEAST_FILTER_BITS = 1 << 22
+MOST_FILTER_BITS = 1 << 28
+# Spark's bitmap aggregate covers this many bits.
+BITMAP_BITS = 1 << 15
 
 
 def _item_windows(window: int):
@@ -47,10 +51,21 @@ def _item_windows(window: int):
     return run
 
 
-def _known_runs(slots: np.ndarray, lengths: list[int]):
+def _shingle_filter(shingles: DataFrame) -> np.ndarray:
+    """A bit for every possible low part of a hash, set where ``shingles`` holds one; eight bits to a byte."""
+    wanted = 16 * shingles.agg(F.approx_count_distinct("shingle")).first()[0]
+    bits = min(max(1 << wanted.bit_length(), LEAST_FILTER_BITS), MOST_FILTER_BITS)
+    slot = F.col("shingle").bitwiseAND(bits - 1)
+    parts = shingles.groupBy(F.shiftright(slot, BITMAP_BITS.bit_length() - 1).alias("part")).agg(
+        F.bitmap_construct_agg(slot.bitwiseAND(BITMAP_BITS - 1)).alias("bitmap"))
+    known = np.zeros((bits // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for part, bitmap in parts.collect():
+        known[part] = np.frombuffer(bitmap, np.uint8)
+    return known.ravel()
+
+
+def _known_runs(known: np.ndarray, lengths: list[int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.zeros(FILTER_BITS, bool)
-        known[slots] = True
         for batch in batches:
             counts, runs = [], []
             for row, stop, data, offsets in tx.pieces(batch["text"]):
@@ -59,7 +74,8 @@ def _known_runs(slots: np.ndarray, lengths: list[int]):
                 found: list[list] = [[] for _ in range(stop - row)]
                 for size in lengths:
                     shingles = tx.shingle_hashes(codes, size)
-                    hit = np.flatnonzero(known[shingles & np.uint64(FILTER_BITS - 1)])
+                    slot = shingles & np.uint64(8 * len(known) - 1)
+                    hit = np.flatnonzero(known[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
                     doc = np.searchsorted(bounds, hit, "right") - 1
                     inside = hit + size <= bounds[doc + 1]
                     hit, doc = hit[inside], doc[inside]
@@ -84,11 +100,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("item is not null")
         .mapInArrow(_item_windows(window), "item string, n int, shingles array<long>").distinct(), "windows")
     sized = windows.select(F.explode("shingles").alias("shingle"), F.least("n", F.lit(SHINGLE_WORDS)).alias("size"))
-    slots = sized.select(F.col("shingle").bitwiseAND(FILTER_BITS - 1).alias("slot")).distinct().toArrow()["slot"].to_numpy()
     lengths = sorted(r[0] for r in sized.select("size").distinct().collect())
     seen = staged(
         docs.select("doc_id", "text").mapInArrow(
-            _known_runs(slots, lengths),
+            _known_runs(_shingle_filter(sized), lengths),
             f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, runs array<struct<size:int,start:int,shingles:array<long>>>")
         .withColumn("row", F.monotonically_increasing_id()), "shingle-runs").select(
             "row", "doc_id", "n_words", "runs")

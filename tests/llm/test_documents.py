@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,6 +89,19 @@ def test_contamination(spark, docs, texts):
     assert contamination.find_contamination(docs.limit(0), bench).collect() == []
 
 
+def test_contamination_with_a_full_filter(spark, docs, texts, monkeypatch):
+    """A benchmark too large for its filter gives the same result."""
+    monkeypatch.setattr(contamination, "LEAST_FILTER_BITS", contamination.BITMAP_BITS)
+    monkeypatch.setattr(contamination, "MOST_FILTER_BITS", contamination.BITMAP_BITS)
+    filler = random.Random(8)
+    items = [("long", " ".join(str(filler.randrange(10**6)) for _ in range(150_000))), ("known", " ".join(texts[18].split()[10:40]))]
+    bench = spark.createDataFrame(items, "item_id string, text string")
+    shingles = bench.withColumnRenamed("item_id", "item").mapInArrow(contamination._item_windows(5), "item string, n int, shingles array<long>").selectExpr("shingles[0] AS shingle")
+    assert np.unpackbits(contamination._shingle_filter(shingles)).mean() > 0.95
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in contamination.find_contamination(docs, bench).collect()}
+    assert got == brute.contamination(texts, items, 13)
+
+
 @pytest.mark.parametrize("limit", [20_000, 0])
 def test_repeated_passages(docs, texts, limit):
     got = {r.doc_id: (bytes(r.kept), r.n_spans) for r in repeats.remove_repeats(docs, length=60, gram=20, group_limit=limit).collect()}
