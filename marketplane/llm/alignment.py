@@ -26,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from marketplane.session import staged
-from marketplane.llm.words import Numbers, spread
+from marketplane.llm.words import Numbers, byte_of_letter, spread
 from marketplane.operators.joins import left_join_skipping_nulls
 
 # An id pair is the first vocabulary's id times PAIR plus the second's.
@@ -64,13 +64,6 @@ class Vocabulary:
         return any(re.search(r"\S ", t.decode(errors="replace")) for t in self.tokens)
 
 
-def byte_of_letter() -> dict[str, int]:
-    """Byte-level vocabularies write printable Latin-1 bytes as themselves and the others, in order, as U+0100 and up."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-
-
 @lru_cache(maxsize=1)
 def byte_level(tokenizer: str) -> Vocabulary:
     """From a byte-level tokenizer's JSON; the strings of special tokens are ordinary text."""

@@ -6,6 +6,7 @@ a Parquet file of its own, so Spark's committer publishes whole shards only and
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
@@ -19,12 +20,20 @@ from tokenizers import Tokenizer
 from marketplane.llm.ordering import with_start
 from marketplane.session import staged
 from marketplane.llm.wavelet import Plane, WaveletMatrix
-from marketplane.llm.words import WordEncoder
+from marketplane.llm.words import RunEncoder, WordEncoder
 
 # Characters of text encoded at a time.
-STRETCH = 1 << 20
+STRETCH = 1 << 22
 # Part and number give a shard's place in the order of documents.
 SHARD = "part int, number int, size long, doc_ids array<{id}>, ends array<long>, planes array<struct<zeros:long,bits:binary,ones:binary>>"
+# Tokenizers that work on lower-case runs of letters, single digits and runs of marks prepare texts in this way.
+RUNS = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
 
 
 @lru_cache(maxsize=1)
@@ -32,12 +41,15 @@ def encoder(tokenizer: str) -> tuple[Callable[[list[str]], list[np.ndarray]], in
     """The function that encodes texts without added tokens, and the size of the vocabulary, from a tokenizer's JSON."""
     # Every Spark task has one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    made = Tokenizer.from_str(tokenizer)
+    made, known = Tokenizer.from_str(tokenizer), json.loads(tokenizer)
     encode = lambda texts: [e.ids for e in made.encode_batch_fast(texts, add_special_tokens=False)]
     if encode([" "])[0]:
         # Spaces count, so words can't be encoded on their own.
         return lambda texts: [np.array(ids, np.uint32) for ids in encode(texts)], made.get_vocab_size()
-    return WordEncoder(encode), made.get_vocab_size()
+    if any(known[k] != v for k, v in RUNS.items()) or not all("<" in t["content"] for t in known["added_tokens"]):
+        return WordEncoder(encode), made.get_vocab_size()
+    model = Tokenizer.from_str(json.dumps(known | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}))
+    return RunEncoder(encode, model), made.get_vocab_size()
 
 
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, end: int, shard_tokens: int = 1 << 22) -> None:

@@ -17,6 +17,11 @@ _WORDS = np.arange(_BLOCK // 64, dtype=np.int64) * 64
 _CHUNK = 4096
 
 
+def _smallest(depth: int) -> type[np.unsignedinteger]:
+    """The type that moves values of so many bits fastest."""
+    return np.uint16 if depth <= 16 else np.uint32
+
+
 @dataclass
 class Plane:
     zeros: int
@@ -25,10 +30,10 @@ class Plane:
 
     @classmethod
     def of(cls, values: np.ndarray) -> Plane:
-        padded = np.zeros(-(-len(values) // _BLOCK) * _BLOCK, bool)
-        padded[: len(values)] = values
-        ones = np.cumsum(padded.reshape(-1, _BLOCK).sum(1, dtype=np.uint32), dtype=np.uint32)
-        return cls(len(values) - int(values.sum()), np.packbits(padded, bitorder="little"), np.concatenate([np.zeros(1, np.uint32), ones]))
+        bits = np.zeros(-(-len(values) // _BLOCK) * (_BLOCK // 8), np.uint8)
+        bits[: -(-len(values) // 8)] = np.packbits(values, bitorder="little")
+        ones = np.cumsum(np.bitwise_count(bits.view(np.uint64)).reshape(-1, len(_WORDS)).sum(1, dtype=np.uint32), dtype=np.uint32)
+        return cls(len(values) - int(np.count_nonzero(values)), bits, np.concatenate([np.zeros(1, np.uint32), ones]))
 
     def expanded(self, size: int) -> np.ndarray:
         return np.unpackbits(self.bits, count=size, bitorder="little").view(bool)
@@ -63,22 +68,25 @@ class WaveletMatrix:
     @classmethod
     def of(cls, values: np.ndarray, depth: int) -> WaveletMatrix:
         """From unsigned integers below 2**depth."""
-        planes = []
+        planes, kind = [], _smallest(depth)
+        values = values.astype(kind)
         for shift in reversed(range(depth)):
-            bits = (values >> np.uint32(shift) & np.uint32(1)).astype(bool)
+            bits = values & kind(1 << shift) != 0
             planes.append(Plane.of(bits))
-            values = np.concatenate([values[~bits], values[bits]])
+            # Taking places is faster than taking by a mask of random bits.
+            values = np.concatenate([values.take(np.flatnonzero(~bits)), values.take(np.flatnonzero(bits))])
         return cls(len(values), planes)
 
     def values(self) -> np.ndarray:
         """The whole sequence, by undoing the splits from the last plane up."""
-        out = np.zeros(self.size, np.uint32)
+        kind = _smallest(len(self.planes))
+        out = np.zeros(self.size, kind)
         for shift, plane in enumerate(reversed(self.planes)):
-            bits, order = plane.expanded(self.size), np.empty(self.size, np.uint32)
-            order[~bits] = out[: plane.zeros]
-            order[bits] = out[plane.zeros :] | np.uint32(1 << shift)
+            bits, order = plane.expanded(self.size), np.empty(self.size, kind)
+            order[np.flatnonzero(~bits)] = out[: plane.zeros]
+            order[np.flatnonzero(bits)] = out[plane.zeros :] | kind(1 << shift)
             out = order
-        return out
+        return out.astype(np.uint32)
 
     def access(self, places: np.ndarray) -> np.ndarray:
         """The values at some places, without expanding the others."""

@@ -68,6 +68,23 @@ def test_words_are_encoded_like_whole_texts():
         assert [i.tolist() for i in own(texts)] == encode(texts)
 
 
+def test_runs_are_encoded_like_whole_texts():
+    tokenizer, draw = Tokenizer.from_file(str(VOCABULARY)), random.Random(5)
+    encode, _ = token_files.encoder(VOCABULARY.read_text())
+    parts = ["The", "straße", "ÀÉÞ", "ÿ", "×", "÷", "ñ", "Ł", "İ", "Σ", "K", "J", "\u030c", "\u0301", "'s", "'", "12", "٣", "²", "_", "?!", ",", "<", "<|endoftext|>",
+             "<|ENDOFTEXT|>", "日本", "🙂", "\x7f", "\x00", "\t", "\r\n", "\x1c", "\x85", "\xa0", "\xad", "\u2028", " ", " ", " ", "\n"]
+    for n in range(400):
+        texts = ["".join(draw.choice(parts) for _ in range(draw.randrange(n // 4 + 1))) for _ in range(4)]
+        assert [i.tolist() for i in encode(texts)] == [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def test_words_that_differ_in_case_and_marks_are_encoded_once():
+    token_files.encoder.cache_clear()
+    encode, _ = token_files.encoder(VOCABULARY.read_text())
+    encode(["The the, THE. É2é", "(the) don't the!"])
+    assert sorted(encode.known.to_pylist()) == sorted(["the", ",", ".", "é", "2", "(", ")", "don't", "!"])
+
+
 def test_no_documents(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_token_files(docs, VOCABULARY.read_text(), scratch + "/none", end=2)
