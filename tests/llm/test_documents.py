@@ -1,5 +1,6 @@
 """Operators on documents against plain versions; all texts are made up for the tests."""
 
+import hashlib
 import random
 import re
 
@@ -7,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketplane.llm import contamination, mixing, near_duplicates, personal_data, quality, repeats
+from marketplane.llm import contamination, jobs, mixing, near_duplicates, personal_data, quality, repeats
 from marketplane.operators.graph import connected_components
 from tests.llm import brute
 
@@ -117,6 +118,16 @@ def test_repeats_within_a_text_and_equal_rows(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def test_text_without_repeated_passages_can_be_read(spark, scratch):
+    """The two letters before the passage share their last byte, so the cut goes through them."""
+    passage = " ".join(f"word{i}" for i in range(80))
+    rows = [(1, "One \u00e9" + passage + " end"), (2, "Two \u0129" + passage), (3, "\u00fcber"), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {r.doc_id: r for r in jobs.repeated_passages(spark, scratch).collect()}
+    assert {i: r.text for i, r in got.items()} == {1: "One \ufffd end", 2: "Two \ufffd", 3: "\u00fcber", 4: ""}
+    assert bytes(got[1].kept) == b"One \xc3 end" and got[1].kept_sha256 == hashlib.sha256(b"One \xc3 end").hexdigest()
+
+
 def test_mix_reaches_its_targets(spark):
     draw = random.Random(1)
     rows = [(i, words(draw, draw.randrange(0, 60)), draw.choice(["a", "a", "a", "b", "ç", None])) for i in range(900)] + [(900, None, "a"), (None, "x y", "b"), (None, "x y", "b")]
